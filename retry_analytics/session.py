@@ -27,6 +27,8 @@ def shared_dir(spark: SparkSession) -> str:
     path = sc.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
+        if path:
+            sc.setCheckpointDir(path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; the job needs a shared folder for its outputs"
