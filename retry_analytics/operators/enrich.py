@@ -49,6 +49,12 @@ def source_scan(transactions: DataFrame, start=DEFAULT_START) -> DataFrame:
     return transactions.where(F.col("date") >= F.lit(_day_after(start)))
 
 
+SUBSCRIPTION_COLUMNS = [
+    "customer_id", "subscription_id", "status", "create_ts", "create_date", "current_term_end", "card_status",
+    "billing_region", "email",
+]
+
+
 def best_subscription(subscriptions: DataFrame) -> DataFrame:
     """One subscription per customer: active first, then the newest.
 
@@ -68,7 +74,7 @@ def best_subscription(subscriptions: DataFrame) -> DataFrame:
         subscriptions.where(F.col("customer_id").isNotNull())
         .withColumn("_rn", F.row_number().over(w))
         .where("_rn = 1")
-        .drop("_rn")
+        .select(*SUBSCRIPTION_COLUMNS)
     )
 
 
@@ -166,6 +172,12 @@ def decline_type(transactions: DataFrame) -> DataFrame:
     )
 
 
+# Columns that order two versions of one transaction recorded at the same instant.
+VERSION_TIEBREAK = [
+    "status", "amount", "gateway", "customer_id", "Decline_code_norm", "advice_code_group", "card_brand",
+    "funding_type_norm", "billing_zip",
+]
+
 ENRICHED_COLUMNS = [
     "txn_id", "linked_invoice_id", "customer_id", "updated_at", "status", "amount", "gateway", "card_status",
     "billing_country", "billing_zip", "fill_zip_code", "Domain_category", "funding_type_norm", "card_brand",
@@ -207,15 +219,14 @@ def enriched_attempts(
         .withColumn("Decline_type_for_retry", decline_type_column(F.col("Decline_code_norm")))
     )
     best = best_subscription(subscriptions).select(
-        "customer_id",
-        "card_status",
-        F.col("billing_region").alias("billing_country"),
-        domain_category(F.col("email")).alias("Domain_category"),
+        "customer_id", "card_status", F.col("billing_region").alias("billing_country"), "email"
     )
-    joined = attempts.join(best, "customer_id", "left")
+    # The category is taken after the join: a customer without a subscription counts as 'Work'.
+    joined = attempts.join(best, "customer_id", "left").withColumn("Domain_category", domain_category(F.col("email")))
     inv = Window.partitionBy("linked_invoice_id")
     ordered = inv.orderBy(
-        F.col("applied_at").asc_nulls_last(), F.col("updated_at").asc_nulls_last(), F.col("txn_id").asc_nulls_last()
+        F.col("applied_at").asc_nulls_last(), F.col("updated_at").asc_nulls_last(), F.col("txn_id").asc_nulls_last(),
+        *[F.col(c).asc_nulls_last() for c in VERSION_TIEBREAK],
     )
     numbered = joined.withColumn("invoice_attempt_no", F.row_number().over(ordered).cast("long"))
     out = numbered.withColumns(

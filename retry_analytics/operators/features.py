@@ -47,7 +47,7 @@ DEFAULT_DELAYS = list(range(24, 121, 4))
 
 def _time_ordered():
     return Window.partitionBy("linked_invoice_id").orderBy(
-        F.col("updated_at").asc_nulls_last(), F.col("txn_id").asc_nulls_last()
+        F.col("updated_at").asc_nulls_last(), F.col("txn_id").asc_nulls_last(), F.col("invoice_attempt_no").asc()
     )
 
 
