@@ -74,7 +74,7 @@ def pre_recovery_attempt(attempts: DataFrame, start=DEFAULT_OUTCOME_START) -> Da
         "_recovered_at", F.min(F.when(ok, F.col("updated_at"))).over(Window.partitionBy("linked_invoice_id"))
     )
     eligible = F.col("_recovered_at").isNull() | (F.col("updated_at") < F.col("_recovered_at"))
-    order = F.when(eligible & F.col("updated_at").isNotNull(), F.struct("updated_at", "txn_id"))
+    order = F.when(eligible & F.col("updated_at").isNotNull(), F.struct("updated_at", "txn_id", "invoice_attempt_no"))
     payload = F.struct(*[F.col(src).alias(dst) for dst, src in PREV_FIELDS.items()])
     picked = rows.groupBy(F.col("linked_invoice_id").alias("invoice_id")).agg(F.max_by(payload, order).alias("_p"))
     return picked.select(
@@ -87,14 +87,15 @@ def shadow_first_last(shadow_log: DataFrame) -> DataFrame:
 
     Each row is paired with both views before one aggregation; the order key
     is the run time, negated for the 'first' view, so a single ``max_by`` per
-    column serves both.
+    column serves both. Values of runs at the same time are taken largest
+    first, so the result does not depend on row order.
     """
     t = F.unix_micros(F.col("inference_run_at"))
     rows = shadow_log.where(F.col("invoice_id").isNotNull()).withColumn(
         "view", F.explode(F.array(F.lit("first"), F.lit("latest")))
     )
     key = F.when(F.col("view") == "first", -t).otherwise(t)
-    aggs = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), key)).alias(c) for c in SHADOW_VALUE_COLUMNS]
+    aggs = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.struct(key, F.col(c)))).alias(c) for c in SHADOW_VALUE_COLUMNS]
     return rows.groupBy("invoice_id", "view").agg(*aggs).select("invoice_id", "view", *SHADOW_VALUE_COLUMNS)
 
 
