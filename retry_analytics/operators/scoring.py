@@ -74,7 +74,8 @@ def temperature_scale(p: Column, temperature: float) -> Column:
         return q
     z = F.log(q / (F.lit(1.0) - q)) / F.lit(float(temperature))
     z = F.least(F.greatest(z, F.lit(-500.0)), F.lit(500.0))
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
+    # least/greatest skip nulls, so a missing score is kept missing explicitly.
+    return F.when(p.isNotNull(), F.lit(1.0) / (F.lit(1.0) + F.exp(-z)))
 
 
 class CalibratedModel:
