@@ -26,6 +26,7 @@ from retry_analytics.functions.lookups import (
     HARD_DECLINE_CODES,
     literal_map,
 )
+from retry_analytics.operators.joins import skew_safe_left_join
 from retry_analytics.sources.tables import check_columns
 
 DEFAULT_START = dt.date(2025, 1, 1)
@@ -222,7 +223,9 @@ def enriched_attempts(
         "customer_id", "card_status", F.col("billing_region").alias("billing_country"), "email"
     )
     # The category is taken after the join: a customer without a subscription counts as 'Work'.
-    joined = attempts.join(best, "customer_id", "left").withColumn("Domain_category", domain_category(F.col("email")))
+    joined = skew_safe_left_join(attempts, best, "customer_id", ["txn_id", "updated_at"]).withColumn(
+        "Domain_category", domain_category(F.col("email"))
+    )
     inv = Window.partitionBy("linked_invoice_id")
     ordered = inv.orderBy(
         F.col("applied_at").asc_nulls_last(), F.col("updated_at").asc_nulls_last(), F.col("txn_id").asc_nulls_last(),

@@ -1,13 +1,17 @@
-"""Join helpers."""
+"""Join helpers: size-checked broadcasts and salted joins for hot keys."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Lookups up to this many rows are shipped to every task; larger ones are
 # joined by shuffle (and AQE may still broadcast them from runtime sizes).
 BROADCAST_MAX_ROWS = 1_000_000
+# A hot key of the fact side is spread over this many reducers.
+SALTS = 32
 
 
 def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -18,3 +22,25 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) ->
     """
     n = lookup.limit(max_rows + 1).count()
     return F.broadcast(lookup) if n <= max_rows else lookup
+
+
+def skew_safe_left_join(
+    fact: DataFrame,
+    dim: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    salts: int = SALTS,
+    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Left-join ``fact`` to ``dim`` (unique on ``key``) without a hot reducer.
+
+    A small ``dim`` (checked by count) is broadcast. Otherwise every fact row
+    gets a salt from a hash of ``spread_by`` and every dim row is copied once
+    per salt, so one key holding a large share of the fact rows is split over
+    ``salts`` reducers; the dim side grows by that constant factor only.
+    """
+    if dim.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        return fact.join(F.broadcast(dim), key, "left")
+    salted_fact = fact.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int"))
+    salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted_fact.join(salted_dim, [key, "_salt"], "left").drop("_salt")

@@ -167,3 +167,16 @@ def test_response_normalize_cases(spark):
     assert got["k4"] == ("card_declined", "")
     assert got["k5"] == ("HTTP 503", "")
     assert len(got["k6"][0]) == 500
+
+
+def test_salted_join_equals_plain_join(spark):
+    from retry_analytics.operators.joins import skew_safe_left_join
+
+    # One hot customer holds most fact rows; one fact key has no match.
+    fact = spark.createDataFrame(
+        [(f"t{i}", "hot" if i % 4 else f"c{i % 7}") for i in range(200)] + [("t_x", "missing")], "txn string, cust string"
+    )
+    dim = spark.createDataFrame([("hot", 1), *[(f"c{i}", i) for i in range(7)]], "cust string, v long")
+    plain = sorted(map(tuple, fact.join(dim, "cust", "left").select("txn", "cust", "v").collect()))
+    salted = skew_safe_left_join(fact, dim, "cust", ["txn"], salts=8, max_broadcast_rows=0)
+    assert sorted(map(tuple, salted.select("txn", "cust", "v").collect())) == plain
