@@ -126,26 +126,24 @@ def trailing_holdout_split(rows: DataFrame, days: int = 30, ts: str = "updated_a
 
 def stratified_split(rows: DataFrame, test_share: float = 0.10, seed: int = 42, label: str = "is_success",
                      keys=("linked_invoice_id", "invoice_attempt_no")) -> DataFrame:
-    """Seeded split keeping the class ratio: within each class the rows with
-    the smallest keyed hash are test, ``round(share × class size)`` of them.
+    """Seeded split keeping the class ratio: in each class the rows with the
+    smallest keyed hash are test, a quota of them per class.
 
-    Ranking runs per class with a range-partitioned sort on the hash (no
-    single-task window): each class size comes from one aggregate, and a row
-    is test when its hash rank is below the class quota.
+    Quotas are floors of ``share × class size`` plus the largest remainders,
+    so each class is within 1 of its share and the total within 1 of
+    ``share × rows``. Ranks within a class come from a distributed prefix
+    count (no single-task window); the class counts are one small aggregate.
     """
-    h = uniform_int(seed, *keys)
-    df = rows.withColumn("_h", h)
+    from retry_analytics.functions.ordering import running_within
+
+    df = rows.withColumn("_h", uniform_int(seed, *keys))
     counts = {r[label]: r["count"] for r in df.groupBy(label).count().collect()}
-    total = sum(counts.values())
-    quotas = _class_quotas(counts, test_share, total)
-    # Hash threshold per class: the quota-th smallest hash, found exactly.
-    is_test = F.lit(False)
-    for cls, quota in quotas.items():
-        if quota <= 0:
-            continue
-        cut = _kth_smallest(df.where(F.col(label) == cls), "_h", quota)
-        is_test = F.when(F.col(label) == cls, F.col("_h") <= F.lit(cut)).otherwise(is_test)
-    return df.withColumn("is_test", F.coalesce(is_test, F.lit(False))).drop("_h")
+    quotas = _class_quotas(counts, test_share, sum(counts.values()))
+    ranked = running_within(df, [label], [F.col("_h"), *[F.col(k) for k in keys]], rank_col="_r")
+    quota = F.lit(0)
+    for cls, q in quotas.items():
+        quota = F.when(F.col(label) == F.lit(cls), F.lit(int(q))).otherwise(quota)
+    return ranked.withColumn("is_test", F.coalesce(F.col("_r") <= quota, F.lit(False))).drop("_h", "_r")
 
 
 def _class_quotas(counts: dict, share: float, total: int) -> dict:
@@ -161,14 +159,6 @@ def _class_quotas(counts: dict, share: float, total: int) -> dict:
     return base
 
 
-def _kth_smallest(df: DataFrame, column: str, k: int):
-    """The k-th smallest value (1-based) of a column of distinct integers."""
-    n = df.count()
-    q = (k - 1) / (n - 1) if n > 1 else 0.0
-    v = exact_quantiles(df, column, [q])[0]
-    return int(round(v))
-
-
 def balanced_class_weights(rows: DataFrame, label: str = "is_success") -> DataFrame:
     """weight = largest class count / own class count (the larger class gets 1)."""
     counts = rows.groupBy(label).count()

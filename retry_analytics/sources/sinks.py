@@ -70,7 +70,8 @@ def write_csv_log(df: DataFrame, path: str, mode: str = "append") -> None:
     """Header CSV with doubled quotes and whole-second timestamps."""
     ts_cols = [f.name for f in df.schema.fields if f.dataType.typeName() == "timestamp"]
     out = df.withColumns({c: F.date_trunc("second", F.col(c)) for c in ts_cols})
-    out.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    # Empty text is written like a missing value, so it reads back as null.
+    out.write.mode(mode).options(**CSV_OPTIONS).option("emptyValue", "").csv(path)
 
 
 def read_csv_log(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -124,3 +124,26 @@ def test_due_retries_prunes_schedule_partitions(spark, sf001, scratch_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(retry_date" in plan
     assert df.count() == ep.due_retries(spark, sf001).count()
+
+
+def test_stratified_split_quotas(spark, sf001):
+    df = ep.stratified_split(spark, sf001)
+    stats = {r["is_success"]: (r["n"], r["t"]) for r in df.groupBy("is_success").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("is_test").alias("t")).collect()}
+    for n, t in stats.values():
+        assert abs(t - 0.1 * n) < 1
+    total, tests = sum(n for n, _ in stats.values()), sum(t for _, t in stats.values())
+    assert abs(tests - 0.1 * total) <= 1
+    again = ep.stratified_split(spark, sf001).where("is_test").select(*ep.KEYS)
+    assert again.exceptAll(df.where("is_test").select(*ep.KEYS)).count() == 0
+
+
+def test_shadow_log_csv_round_trip(spark, sf001):
+    back = ep.shadow_log_csv_roundtrip(spark, sf001)
+    orig = read_table(spark, sf001, "shadow_log")
+    assert back.count() == orig.count()
+    norm = orig.select(
+        *[F.date_trunc("second", c).alias(c) if t == "timestamp" else (F.when(F.col(c) != "", F.col(c)).alias(c) if t == "string" else F.col(c))
+          for c, t in orig.dtypes]
+    )
+    assert back.exceptAll(norm).count() == 0 and norm.exceptAll(back).count() == 0
