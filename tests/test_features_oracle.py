@@ -12,6 +12,13 @@ CASES = [
     ("local_time_features", ep.local_time_features, q.LOCAL_TIME_FEATURES_SQL),
     ("training_features", ep.training_features, q.TRAINING_FEATURES_SQL),
     ("serving_features", ep.serving_features, q.SERVING_FEATURES_SQL),
+    ("candidate_slots", ep.candidate_slots, q.CANDIDATE_SLOTS_SQL),
+    ("model_input_sanitize", ep.model_input_sanitize, q.MODEL_INPUT_SANITIZE_SQL),
+    ("temporal_split", ep.temporal_split, q.TEMPORAL_SPLIT_SQL),
+    ("rolling_split", ep.rolling_split, q.ROLLING_SPLIT_SQL),
+    ("trailing_holdout_split", ep.trailing_holdout_split, q.TRAILING_HOLDOUT_SPLIT_SQL),
+    ("quantile_time_split", ep.quantile_time_split, q.QUANTILE_TIME_SPLIT_SQL),
+    ("balanced_class_weights", ep.balanced_class_weights, q.BALANCED_CLASS_WEIGHTS_SQL),
 ]
 
 
