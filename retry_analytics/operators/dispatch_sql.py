@@ -67,3 +67,37 @@ INVOICE_STATUS_RESOLVE_SQL = f"""SELECT r.invoice_id, r.http_status,
 FROM status_responses r
 LEFT JOIN status_map m ON r.http_status = 200 AND {_PROVIDER.replace('body', 'r.body')} = m.provider_status
 WHERE r.invoice_id IS NOT NULL AND {strip_sql('r.invoice_id')} <> ''"""
+
+TRIGGER_CTE = f"""{COUNTS_CTE},
+keyed AS (
+  SELECT *, invoice_id || '|' || CAST(attempt_number AS VARCHAR) || '|' ||
+    strftime(date_trunc('hour', optimal_retry_at_utc), '%Y-%m-%dT%H:00:00Z') AS idempotency_key
+  FROM capped),
+outbox AS (
+  SELECT idempotency_key, min(invoice_id) AS invoice_id, min(attempt_number) AS attempt_number,
+    min(optimal_retry_at_utc) AS optimal_retry_at_utc, bool_or(capped) AS capped
+  FROM keyed GROUP BY idempotency_key),
+responses AS (
+  SELECT idempotency_key, min({{'s': http_status, 'm': message, 't': txn_id}}) AS r
+  FROM ({RESPONSE_NORMALIZE_SQL}) GROUP BY idempotency_key),
+audit AS (
+  SELECT o.*, r.r.s AS http_status, r.r.m AS resp_message, r.r.t AS resp_txn,
+    CASE WHEN o.capped THEN 'VELOCITY_CAP_7D' WHEN r.r.s = 200 THEN 'Success'
+         WHEN r.r.s IS NOT NULL THEN 'Failed' ELSE 'Error' END AS status,
+    CASE WHEN o.capped THEN 'VELOCITY_CAP_7D' WHEN r.r.s IS NOT NULL THEN r.r.m
+         ELSE 'call_retry_api not implemented' END AS message
+  FROM outbox o LEFT JOIN responses r ON o.idempotency_key = r.idempotency_key)"""
+
+TRIGGER_JOB_SQL = f"""WITH {TRIGGER_CTE}
+SELECT invoice_id, optimal_retry_at_utc, TIMESTAMP '{AS_OF}' AS triggered_at, idempotency_key,
+  CAST(CASE WHEN NOT capped THEN http_status END AS BIGINT) AS api_response_status,
+  CASE WHEN status <> 'Success' THEN message END AS error_message, status, message,
+  CASE WHEN NOT capped AND http_status IS NOT NULL THEN resp_txn END AS txn_id,
+  CAST(attempt_number AS BIGINT) AS attempt_number, CAST(NULL AS VARCHAR) AS comment_status
+FROM audit"""
+
+TRIGGER_RUN_SUMMARY_SQL = f"""WITH {TRIGGER_CTE}
+SELECT CAST(count(*) AS BIGINT) AS total, CAST(0 AS BIGINT) AS dry_run,
+  CAST(count_if(status = 'VELOCITY_CAP_7D') AS BIGINT) AS capped, CAST(count_if(status = 'Success') AS BIGINT) AS success,
+  CAST(count_if(status IN ('Failed', 'Error')) AS BIGINT) AS failed
+FROM audit"""

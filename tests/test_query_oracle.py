@@ -45,3 +45,13 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, name, fn, sql):
     tables_dir = request.getfixturevalue(which)
     assert_same(fn(spark, tables_dir), duck(tables_dir), sql)
+
+
+@pytest.mark.parametrize("name,fn,sql", [
+    ("trigger_job", ep.trigger_job, d.TRIGGER_JOB_SQL),
+    ("trigger_run_summary", ep.trigger_run_summary, d.TRIGGER_RUN_SUMMARY_SQL),
+], ids=["trigger_job", "trigger_run_summary"])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_trigger_matches_reference_sql(spark, request, which, name, fn, sql):
+    tables_dir = request.getfixturevalue(which)
+    assert_same(fn(spark, tables_dir), duck(tables_dir), sql)
