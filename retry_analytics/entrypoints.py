@@ -412,8 +412,8 @@ def balanced_class_weights(spark, tables_dir):
 
 
 def _marked(spark, tables_dir):
-    marked, _ = pt.split_training_rows(_t(spark, tables_dir))
-    return pt.materialize(marked)
+    _t(spark, tables_dir)
+    return pt.shared_split_rows(spark, tables_dir)
 
 
 def train_classifier(spark, tables_dir):

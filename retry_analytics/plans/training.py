@@ -131,15 +131,23 @@ def retrain(
 
 
 _MODELS: dict[tuple, CalibratedModel] = {}
+_MARKED: dict[tuple, DataFrame] = {}
+
+
+def shared_split_rows(spark: SparkSession, tables_dir: str, day=DEFAULT_DAY) -> DataFrame:
+    """Sanitized training rows with rolling-split flags, checkpointed once per process and folder."""
+    key = (id(spark), tables_dir, str(day))
+    if key not in _MARKED:
+        marked, _ = split_training_rows(Tables(spark, tables_dir), day)
+        _MARKED[key] = materialize(marked)
+    return _MARKED[key]
 
 
 def shared_model(spark: SparkSession, tables_dir: str, max_rounds: int, day=DEFAULT_DAY) -> CalibratedModel:
     """A calibrated model fit on the tables at ``tables_dir``, fit once per process."""
-    key = (tables_dir, max_rounds, str(day))
+    key = (id(spark), tables_dir, max_rounds, str(day))
     if key not in _MODELS:
-        t = Tables(spark, tables_dir)
-        marked, _ = split_training_rows(t, day)
-        marked = materialize(marked)
+        marked = shared_split_rows(spark, tables_dir, day)
         require_nonempty(split_sizes(marked))
         _MODELS[key] = fit_retry_model(marked, f"retry_model_{day}", TEMPERATURE, max_rounds)
     return _MODELS[key]
