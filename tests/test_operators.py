@@ -178,5 +178,5 @@ def test_salted_join_equals_plain_join(spark):
     )
     dim = spark.createDataFrame([("hot", 1), *[(f"c{i}", i) for i in range(7)]], "cust string, v long")
     plain = sorted(map(tuple, fact.join(dim, "cust", "left").select("txn", "cust", "v").collect()))
-    salted = skew_safe_left_join(fact, dim, "cust", ["txn"], salts=8, max_broadcast_rows=0)
+    salted = skew_safe_left_join(fact, dim, "cust", ["txn"], salts=8, max_broadcast_bytes=-1)
     assert sorted(map(tuple, salted.select("txn", "cust", "v").collect())) == plain
