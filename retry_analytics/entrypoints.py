@@ -45,13 +45,14 @@ from retry_analytics.operators.features import (
     previous_attempt_lags as _previous_attempt_lags,
     sanitize,
 )
+from retry_analytics.operators.slots import SCHEDULE_COLUMNS
 from retry_analytics.operators.slots import best_slot as _best_slot
 from retry_analytics.plans import attempts as pa
 from retry_analytics.plans import dispatch as pd_
 from retry_analytics.plans import inference as pi
 from retry_analytics.plans import training as pt
 from retry_analytics.session import shared_dir, use_utc
-from retry_analytics.sources.sinks import cached_snapshot, read_csv_log, read_with_schema, write_csv_log
+from retry_analytics.sources.sinks import append_partitioned, cached_snapshot, read_csv_log, read_with_schema, write_csv_log
 from retry_analytics.sources.tables import Tables
 
 SHADOW_AS_OF = dt.datetime(2026, 2, 27, 0, 10)
@@ -178,6 +179,17 @@ def inference_job(spark, tables_dir):
     return pi.inference_job(_t(spark, tables_dir), _out(spark, "inference"), model=_model(spark, tables_dir), run_id=RUN_ID)
 
 
+def inference_schedule_partitions(spark, tables_dir, hours=(6, 12, 18), first_date="2026-02-28"):
+    """The stored schedule after a run at ten past each of ``hours``, read from ``first_date`` on."""
+    t, out = _t(spark, tables_dir), _out(spark, "inference")
+    append_partitioned(t.dunning_schedule.select(*SCHEDULE_COLUMNS), f"{out}/schedule", "retry_date")
+    for hour in hours:
+        run_at = dt.datetime(2026, 2, 27, hour, 10)
+        pi.inference_job(t, out, model=_model(spark, tables_dir), as_of=run_at, run_id=f"run_{run_at:%Y%m%dT%H%M}")
+    stored = read_with_schema(spark, f"{out}/schedule", t.dunning_schedule.schema)
+    return stored.where(F.col("retry_date") >= F.lit(first_date).cast("date"))
+
+
 def feature_log_sample(spark, tables_dir):
     out = _out(spark, "inference")
     pi.inference_job(_t(spark, tables_dir), out, model=_model(spark, tables_dir), run_id=RUN_ID)
@@ -230,9 +242,11 @@ def velocity_cap(spark, tables_dir):
 
 
 def idempotent_outbox(spark, tables_dir):
-    return pd_.outbox_for_hour(_t(spark, tables_dir)).select(
-        "idempotency_key", "invoice_id", "attempt_number", "scheduled_hour", "capped"
-    )
+    return trigger_job_outbox(spark, tables_dir).drop("send_order", "not_before")
+
+
+def trigger_job_outbox(spark, tables_dir):
+    return pd_.store_outbox(_t(spark, tables_dir), f"{_out(spark, 'outbox')}/outbox")
 
 
 def outbox_send_times(spark, tables_dir):
@@ -279,12 +293,14 @@ def snapshot_backfill(spark, tables_dir):
 
 
 def shadow_comparison(spark, tables_dir):
-    t = _t(spark, tables_dir)
-    return cmp.shadow_comparison(t.shadow_log, pa.attempts(t))
+    path = f"{_out(spark, 'comparison')}/shadow_comparison"
+    _comparison(spark, tables_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def _comparison(spark, tables_dir):
-    return shadow_comparison(spark, tables_dir)
+    t = _t(spark, tables_dir)
+    return cmp.shadow_comparison(t.shadow_log, pa.attempts(t))
 
 
 def score_deciles(spark, tables_dir):

@@ -81,11 +81,15 @@ def variant_string(v: Column, path: str) -> Column:
     return F.when(json_type(node) == "STRING", F.try_variant_get(v, path, "string"))
 
 
+#: Epoch seconds of the first and the last instant a timestamp can hold.
+TIMESTAMP_SECONDS = (-62_135_596_800, 253_402_300_799)
+
+
 def variant_whole_seconds(v: Column, path: str) -> Column:
     """Epoch seconds at ``path`` as an instant.
 
-    A JSON integer or a JSON string of digits counts; fractions, other text
-    and null give null.
+    A JSON integer or a JSON string of digits counts; fractions, other text,
+    null and seconds outside the years 1 to 9999 give null.
     """
     node = F.try_variant_get(v, path, "variant")
     t = json_type(node)
@@ -94,7 +98,7 @@ def variant_whole_seconds(v: Column, path: str) -> Column:
         F.when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.try_variant_get(v, path, "bigint"))
         .when((t == "STRING") & as_text.rlike("^[0-9]+$"), as_text.try_cast("bigint"))
     )
-    return F.timestamp_seconds(secs)
+    return F.timestamp_seconds(F.when(secs.between(*TIMESTAMP_SECONDS), secs))
 
 
 def variant_number(v: Column, path: str) -> Column:

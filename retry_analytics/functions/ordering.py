@@ -11,8 +11,8 @@ and send schedules need are instead computed in three distributed steps:
 3. add the totals of all earlier partitions, taken from a table with one
    row per partition (bounded by the partition count) that is broadcast.
 
-Everything stays in one lazy plan; the range exchange is shared by both
-branches.
+The ranged rows are checkpointed before steps 2 and 3, so that both read the
+same partitions: Spark samples the bounds anew for every exchange it plans.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retry_analytics.session import shared_dir
+
 
 def _partitions(df: DataFrame, n: int | None) -> int:
     if n:
@@ -46,7 +48,8 @@ def global_running(
     sums = dict(sums or {})
     n = _partitions(df, partitions)
     vals = {f"_v_{k}": v.cast("double") if not isinstance(v, str) else F.col(v).cast("double") for k, v in sums.items()}
-    ranged = df.withColumns(vals).repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    shared_dir(df.sparkSession)
+    ranged = df.withColumns(vals).repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
     w = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumns(
         {"_lrank": F.count(F.lit(1)).over(w), **{f"_l_{k}": F.sum(f"_v_{k}").over(w) for k in sums}}

@@ -65,7 +65,7 @@ def best_subscription(subscriptions: DataFrame) -> DataFrame:
     group limit before the shuffle, so each customer ships one row per task.
     """
     w = Window.partitionBy("customer_id").orderBy(
-        (F.lower("status") == "active").desc_nulls_last(),
+        F.coalesce(F.lower("status") == "active", F.lit(False)).desc(),
         F.col("create_ts").desc_nulls_last(),
         F.col("create_date").desc_nulls_last(),
         F.col("current_term_end").desc_nulls_last(),

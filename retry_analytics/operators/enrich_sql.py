@@ -101,7 +101,7 @@ def scan_cte(start: str = "2025-01-01") -> str:
 BEST_SUBSCRIPTION_CTE = """best_sub AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT * REPLACE (timezone('UTC', create_ts) AS create_ts, timezone('UTC', current_term_end) AS current_term_end),
-      row_number() OVER (PARTITION BY customer_id ORDER BY (lower(status) = 'active') DESC NULLS LAST,
+      row_number() OVER (PARTITION BY customer_id ORDER BY coalesce(lower(status) = 'active', false) DESC,
         create_ts DESC NULLS LAST, create_date DESC NULLS LAST, current_term_end DESC NULLS LAST,
         subscription_id DESC NULLS LAST) AS rn
     FROM subscriptions WHERE customer_id IS NOT NULL)

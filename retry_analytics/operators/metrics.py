@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retry_analytics.functions.columns import uniform_int
 from retry_analytics.functions.ordering import bin_by_edges, global_running, quantile_edges, running_within
 from retry_analytics.operators.scoring import temperature_scale
+from retry_analytics.session import shared_dir
 
 N_CAL_BINS = 10
 
@@ -162,14 +162,17 @@ def cumulative_gains(df: DataFrame, p: str = "suggested_max_prob", y: str = "rec
 
 
 def isotonic_fit(df: DataFrame, x: str, y: str, weight: str | None = None):
-    """Fit MLlib's isotonic regression (non-decreasing, ties pooled by their mean)."""
+    """Fit MLlib's isotonic regression (non-decreasing) on one row per distinct score: mean outcome and weight."""
     from pyspark.ml.regression import IsotonicRegression
 
-    rows = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
-        F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y")
+    known = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+    w = F.lit(1.0) if weight is None else F.col(weight).cast("double")
+    rows = (
+        known.groupBy(F.col(x).cast("double").alias("_x"))
+        .agg(F.sum(w * F.col(y).cast("double")).alias("_sum"), F.sum(w).alias("_w")).where("_w > 0")
+        .select("_x", (F.col("_sum") / F.col("_w")).alias("_y"), "_w")
     )
-    model = IsotonicRegression(featuresCol="_x", labelCol="_y", predictionCol="_pred", isotonic=True).fit(rows)
-    return model
+    return IsotonicRegression(featuresCol="_x", labelCol="_y", weightCol="_w", predictionCol="_pred").fit(rows)
 
 
 def isotonic_apply(model, df: DataFrame, x: str, out: str) -> DataFrame:
@@ -207,59 +210,66 @@ def bootstrap_ci(
 ) -> DataFrame:
     """Point value and percentile interval of four comparison metrics.
 
-    Resampling is with replacement within each stratum, keeping its size:
-    every row gets a dense index within its stratum (a distributed prefix
-    count), each replicate draws as many indices as the stratum has rows
-    from a keyed hash, and the draws join back to the rows on
-    (stratum, index). All replicates aggregate in one ``groupBy``. Deciles
-    and the overall rate stay those of the full data.
+    Resampling is with replacement within each stratum, keeping its size. Each
+    resample first splits a stratum's draws over the partitions, by one
+    multinomial draw that every task repeats from the same seed; a task then
+    draws from its own rows. Only one row of sums per resample and partition
+    is shuffled. Deciles and the overall rate stay those of the full data.
     """
-    base = comparison.select(
-        "invoice_id",
-        F.col("recovered").cast("double").alias("y"),
-        F.col("suggested_max_prob").alias("p"),
-        "decile",
-        "hours_suggested_to_recovered",
-        "ev_lift",
-        (F.lit("all") if stratify is None else F.col(stratify).cast("string")).alias("_stratum"),
-    )
-    rate_row = base.agg(F.avg("y").alias("_rate"))
-    metrics = _bootstrap_metrics()
-
-    point = base.crossJoin(F.broadcast(rate_row)).agg(*[m.alias(k) for k, m in metrics.items()])
-    point_long = point.select(F.explode(F.array(*[F.struct(F.lit(k).alias("metric"), F.col(k).cast("double").alias("point")) for k in metrics])).alias("s")).select("s.*")
+    yes, scored = F.col("recovered").cast("double"), F.col("suggested_max_prob").isNotNull()
+    hours = F.when(yes == 1, F.col("hours_suggested_to_recovered").cast("double"))
+    top = F.when(scored & (F.col("decile") == 9), yes)
+    terms = {
+        "n": yes.isNotNull(), "y": yes, "ttr_n": hours.isNotNull(), "ttr": hours, "top_n": top.isNotNull(), "top_y": top,
+        "ev": F.when(scored, F.col("ev_lift")),
+    }
+    shared_dir(comparison.sparkSession)
+    rows = comparison.select(
+        (F.lit("all") if stratify is None else F.coalesce(F.col(stratify).cast("string"), F.lit(""))).alias("stratum"),
+        F.spark_partition_id().alias("part"),
+        *[F.coalesce(v.cast("double"), F.lit(0.0)).alias(k) for k, v in terms.items()],
+    ).checkpoint()
+    point = rows.agg(*[F.sum(k).alias(k) for k in terms])
+    rate = point.select(F.try_divide("y", "n").alias("rate"))
+    point_long = _bootstrap_metrics(point.crossJoin(F.broadcast(rate)))
     if n_resamples <= 0:
-        return point_long.select("metric", "point", F.col("point").alias("lo"), F.col("point").alias("hi"))
-
-    indexed = global_running(base, [F.col("_stratum"), F.col("invoice_id")], rank_col="_g")
-    sizes = base.groupBy("_stratum").agg(F.count(F.lit(1)).alias("_size"))
-    starts = global_running(sizes, [F.col("_stratum")], {"_cum": F.col("_size")}, rank_col="_r").select(
-        "_stratum", "_size", (F.col("_cum") - F.col("_size")).cast("long").alias("_start")
-    )
-    indexed = indexed.join(F.broadcast(starts), "_stratum").withColumn("_idx", F.col("_g") - F.col("_start") - 1)
-    reps = F.sequence(F.lit(1), F.lit(int(n_resamples)))
-    # One draw per (replicate, stratum position): the position is the row's own index.
-    draws = indexed.select("_stratum", "_size", F.col("_idx").alias("_pos"), F.explode(reps).alias("replicate"))
-    draws = draws.withColumn(
-        "_idx", F.pmod(uniform_int(seed, "replicate", "_stratum", "_pos"), F.col("_size")).cast("long")
-    ).select("replicate", "_stratum", "_idx")
-    sampled = draws.join(indexed.drop("_size", "_start", "_g"), ["_stratum", "_idx"]).crossJoin(F.broadcast(rate_row))
-    per_rep = sampled.groupBy("replicate").agg(*[m.alias(k) for k, m in metrics.items()])
-    long = per_rep.select(F.explode(F.array(*[F.struct(F.lit(k).alias("metric"), F.col(k).cast("double").alias("value")) for k in metrics])).alias("s")).select("s.*")
-    ci = _percentiles(long.where(F.col("value").isNotNull()), alpha)
-    return point_long.join(ci, "metric", "left").select(
+        return point_long.select("metric", F.col("value").alias("point"), F.col("value").alias("lo"), F.col("value").alias("hi"))
+    names = list(terms)
+    sizes: dict[str, dict[int, int]] = {}
+    for r in rows.groupBy("stratum", "part").count().orderBy("stratum", "part").collect():
+        sizes.setdefault(r["stratum"], {})[r["part"]] = r["count"]
+
+    def draw(frames):
+        import numpy as np
+        import pandas as pd
+
+        held = [f for f in frames if len(f)]
+        if not held:
+            return
+        for (stratum, part), own in pd.concat(held).groupby(["stratum", "part"]):
+            counts = np.array(list(sizes[stratum].values()))
+            place, layer = list(sizes[stratum]).index(part), list(sizes).index(stratum)
+            values, sums = own[names].to_numpy(), []
+            for i in range(n_resamples):
+                share = np.random.default_rng([seed, i, layer]).multinomial(counts.sum(), counts / counts.sum())[place]
+                picks = np.random.default_rng([seed, i, layer, part]).integers(0, len(values), share)
+                sums.append(np.bincount(picks, minlength=len(values)) @ values)
+            yield pd.DataFrame(np.array(sums), columns=names).assign(replicate=range(n_resamples))
+
+    drawn = rows.mapInPandas(draw, ", ".join(f"{k} double" for k in terms) + ", replicate int")
+    resamples = drawn.groupBy("replicate").agg(*[F.sum(k).alias(k) for k in terms])
+    ci = _percentiles(_bootstrap_metrics(resamples.crossJoin(F.broadcast(rate))).where(F.col("value").isNotNull()), alpha)
+    return point_long.withColumnRenamed("value", "point").join(ci, "metric", "left").select(
         "metric", "point", F.coalesce("lo", "point").alias("lo"), F.coalesce("hi", "point").alias("hi")
     )
 
 
-def _bootstrap_metrics() -> dict[str, Column]:
-    scored = F.col("p").isNotNull()
-    valid = (F.col("y") == 1) & F.col("hours_suggested_to_recovered").isNotNull()
-    top = scored & (F.col("decile") == 9)
-    top_rate = F.avg(F.when(top, F.col("y")))
-    return {
-        "recovery_rate": F.avg("y"),
-        "mean_ttr": F.avg(F.when(valid, F.col("hours_suggested_to_recovered"))),
-        "top_decile_lift": F.try_divide(top_rate, F.when(F.first("_rate") != 0, F.first("_rate"))),
-        "ev_lift": F.coalesce(F.sum(F.when(scored, F.coalesce(F.col("ev_lift"), F.lit(0.0)))), F.lit(0.0)),
+def _bootstrap_metrics(sums: DataFrame) -> DataFrame:
+    """``metric`` and ``value`` from the sums of one sample and the overall ``rate``."""
+    metrics = {
+        "recovery_rate": F.try_divide("y", "n"),
+        "mean_ttr": F.try_divide("ttr", "ttr_n"),
+        "top_decile_lift": F.try_divide(F.try_divide("top_y", "top_n"), F.col("rate")),
+        "ev_lift": F.coalesce(F.col("ev"), F.lit(0.0)),
     }
+    return sums.select(F.explode(F.array(*[F.struct(F.lit(k).alias("metric"), v.alias("value")) for k, v in metrics.items()])).alias("s")).select("s.*")

@@ -25,7 +25,7 @@ from retry_analytics.operators.dispatch import (
     trigger_run_summary,
     velocity_cap,
 )
-from retry_analytics.sources.sinks import append_with_schema, read_with_schema
+from retry_analytics.sources.sinks import append_table, append_with_schema, path_exists, read_with_schema
 from retry_analytics.sources.tables import Tables
 
 
@@ -73,6 +73,29 @@ def trigger_job(
     return audit, spark.read.parquet(f"{staged}/outbox"), trigger_run_summary(audit)
 
 
+OUTBOX_SCHEMA = (
+    "idempotency_key STRING, invoice_id STRING, attempt_number BIGINT, scheduled_hour TIMESTAMP, capped BOOLEAN, "
+    "send_order BIGINT, not_before TIMESTAMP"
+)
+
+
+def store_outbox(t: Tables, path: str, as_of=DEFAULT_DUE_AS_OF, seed: int = 42, **kw) -> DataFrame:
+    """Add this hour's requests to the stored outbox and read the whole table back.
+
+    A key that is already stored keeps its row, whatever a later run computes
+    for it. Capped requests have no send order and no time to be sent at.
+    """
+    spark = t.spark
+    outbox = outbox_for_hour(t, as_of, seed=seed, **kw)
+    times = outbox_send_times(outbox, as_of, seed=seed).select("idempotency_key", "send_order", "not_before")
+    columns = [c.split()[0] for c in OUTBOX_SCHEMA.split(", ")]
+    rows = outbox.join(times, "idempotency_key", "left").select(*columns)
+    if path_exists(spark, path):
+        rows = rows.join(read_with_schema(spark, path, OUTBOX_SCHEMA).select("idempotency_key"), "idempotency_key", "left_anti")
+    append_table(rows.select(*columns), path)
+    return read_with_schema(spark, path, OUTBOX_SCHEMA)
+
+
 def trigger_log_after_append(t: Tables, out_dir: str, as_of=DEFAULT_DUE_AS_OF, **kw) -> DataFrame:
     """Copy the stored history into a log at ``out_dir``, append one run, read it all back."""
     spark = t.spark

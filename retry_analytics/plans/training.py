@@ -30,7 +30,7 @@ from retry_analytics.operators.splits import (
 from retry_analytics.operators.timezones import with_local_time, with_timezone
 from retry_analytics.plans.attempts import attempts, training_table
 from retry_analytics.session import shared_dir
-from retry_analytics.sources.sinks import append_with_schema, cached_snapshot
+from retry_analytics.sources.sinks import append_with_schema, cached_snapshot, latest_committed_version
 from retry_analytics.sources.tables import Tables
 
 DEFAULT_DAY = dt.date(2026, 3, 1)
@@ -97,11 +97,15 @@ def retrain(
     is written.
     """
     spark = t.spark
-    snapshot = cached_snapshot(spark, f"{out_dir}/snapshot", lambda: attempts(t), force_refresh)
+    location = f"{out_dir}/snapshot"
+    saved = None if force_refresh else latest_committed_version(spark, location)
+    snapshot = spark.read.parquet(saved) if saved else materialize(attempts(t))
     marked, b = split_training_rows(t, day, snapshot, **bounds)
     marked = materialize(marked)
     sizes = split_sizes(marked)
     require_nonempty(sizes)
+    if not saved:
+        cached_snapshot(spark, location, lambda: snapshot, force_refresh)
     version = f"retry_model_{suffix}"
     model = fit_retry_model(marked, version, temperature, max_rounds)
     model_uri = f"{out_dir}/models/{suffix}"

@@ -8,6 +8,7 @@ never leaves a partial snapshot that a later run would read as complete.
 
 from __future__ import annotations
 
+import logging
 import time
 import uuid
 
@@ -47,17 +48,19 @@ def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def append_with_schema(df: DataFrame, path: str, schema: StructType | str) -> bool:
-    """Append ``df`` cast to ``schema`` (all columns nullable); creates the table if absent.
-
-    Returns False instead of raising when the write fails, so an optional
-    log never stops the job that feeds it.
-    """
+def append_with_schema(df: DataFrame, path: str, schema: StructType | str) -> None:
+    """Append ``df`` cast to ``schema`` (all columns nullable); creates the table if absent."""
     st = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    append_table(df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in st.fields]), path)
+
+
+def append_optional(df: DataFrame, path: str, schema: StructType | str) -> bool:
+    """Append to a log that its job can do without: a failed write is reported, not raised."""
     try:
-        df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in st.fields]).write.mode("append").parquet(path)
+        append_with_schema(df, path, schema)
         return True
-    except Exception:
+    except Exception as error:
+        logging.getLogger(__name__).warning("nothing appended to %s: %s", path, error)
         return False
 
 

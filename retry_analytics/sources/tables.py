@@ -47,7 +47,10 @@ SCHEMAS: dict[str, str] = {
 # Columns a job cannot run without; optional ones may be absent in old files.
 REQUIRED: dict[str, tuple[str, ...]] = {
     "subscriptions": ("subscription_id", "customer_id", "status", "create_ts", "card_status", "billing_region", "email"),
-    "payment_transactions": ("id", "customer_id", "date", "updated_at", "status", "amount", "gateway", "raw_json"),
+    "payment_transactions": (
+        "id", "customer_id", "subscription_id", "date", "updated_at", "status", "amount", "gateway", "gateway_name",
+        "decline_code", "advice_code_group", "raw_json", "payment_method_details", "error_detail_json",
+    ),
     "shadow_log": ("inference_run_id", "invoice_id", "inference_run_at", "suggested_max_prob", "raw_features_snapshot"),
     "dunning_schedule": ("invoice_id", "optimal_retry_at_utc", "attempt_number", "status", "retry_date"),
     "trigger_history": ("invoice_id", "triggered_at", "idempotency_key", "error_message"),

@@ -1,9 +1,8 @@
-"""Quantile binning against pandas and NumPy on tied scores, and independence from partitioning."""
+"""Quantile binning against NumPy on tied scores, and independence from partitioning."""
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -16,15 +15,14 @@ scores = st.lists(st.sampled_from([0.01, 0.02, 0.02, 0.05, 0.1, 0.1, 0.1, 0.3, 0
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(values=scores, parts=st.integers(min_value=1, max_value=6))
-def test_deciles_match_pandas_qcut(spark, values, parts):
+def test_deciles_match_exact_percentiles(spark, values, parts):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id long, p double").repartition(parts)
     got = {r["id"]: r["d"] for r in with_quantile_bins(df, "p", "d", closed="right").collect()}
-    s = pd.Series(values)
-    if s.nunique() == 1:
+    if len(set(values)) == 1:
         assert all(v is None for v in got.values())
         return
-    expected = pd.qcut(s, 10, labels=False, duplicates="drop")
-    assert [got[i] for i in range(len(values))] == [int(x) for x in expected]
+    edges = np.unique(np.percentile(np.array(values), range(0, 101, 10)))
+    assert [got[i] for i in range(len(values))] == np.searchsorted(edges[1:-1], values, side="left").tolist()
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
