@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -17,6 +18,13 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """Like ``stored``, for large intermediate results: a compressed table in the shared folder."""
+    path = f"{shared_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def whole_groups(frames: Iterable[pd.DataFrame], key: str, rows: int = 100_000) -> Iterator[pd.DataFrame]:
     """Regroup frames sorted by ``key`` into frames of about ``rows`` rows that never cut a key in two."""
     held: list[pd.DataFrame] = []

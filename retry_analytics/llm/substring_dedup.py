@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retry_analytics.llm.frames import stored
+from retry_analytics.llm.frames import written
 from retry_analytics.llm.word_spans import by_doubling, covered, span_hashes, word_hashes
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -67,7 +67,7 @@ def remove_repeated_passages(
                     found.append((doc, whole, anchors.view(np.int64)))
             yield pd.DataFrame(found, columns=["doc", "whole", "anchors"])
 
-    outlines = stored(rows.mapInPandas(outline, "doc long, whole string, anchors array<long>"))
+    outlines = written(rows.mapInPandas(outline, "doc long, whole string, anchors array<long>"))
     firsts = outlines.groupBy("whole").agg(F.min("doc").alias("first"), F.max("doc").alias("final"))
     copies = (
         outlines.select("doc", "whole").join(firsts.where("first < final"), "whole").where("doc > first")
@@ -85,7 +85,7 @@ def remove_repeated_passages(
                 spans = span_hashes(hashes, window)[starts].view(np.int64)
                 yield pd.DataFrame({"span": spans, "doc": doc, "start": starts.astype(np.int32)})
 
-    spans = stored(rows.where("text is not null").join(wanted, "doc").mapInPandas(extend, "span long, doc long, start int"))
+    spans = written(rows.where("text is not null").join(wanted, "doc").mapInPandas(extend, "span long, doc long, start int"))
     earliest = spans.groupBy("span").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
     repeated = (
         spans.join(earliest, "span").where("doc > low").groupBy("doc").agg(F.collect_set("start").alias("starts"))
