@@ -66,7 +66,8 @@ def quality_rules(
     the same language and size (powers of two of its word count) that pass the
     base rules: each measure must lie within ``width`` median deviations of
     the peers' median. With fewer than ``min_peers`` there is no band to judge
-    by, and the text is kept. Texts without a language are one another's peers.
+    by, and the text is kept. Medians are exact to four decimals, so any order
+    of the rows gives the same verdicts, and few values are counted. Texts without a language are one another's peers.
 
     A null text has no words. A repeated row is returned as often as it comes.
     """
@@ -89,11 +90,11 @@ def quality_rules(
     size = F.floor(F.log2(F.greatest("n_words", F.lit(1)))).alias("size")
     measured = stored(texts.mapInPandas(measure, schema).select("*", size, failed.alias("base_failed")))
     sound, peers = measured.where("not base_failed"), ["lang", "size"]
-    middle = sound.groupBy(peers).agg(*(F.percentile_approx(c, 0.5, 1000).alias(f"mid_{c}") for c in FIT))
+    middle = sound.groupBy(peers).agg(*(F.percentile(F.round(c, 4), F.lit(0.5)).alias(f"mid_{c}") for c in FIT))
     bands = sound.join(middle, peers).groupBy(peers).agg(
         F.count("*").alias("peers"),
         *(F.first(f"mid_{c}").alias(f"mid_{c}") for c in FIT),
-        *(F.percentile_approx(F.abs(F.col(c) - F.col(f"mid_{c}")), 0.5, 1000).alias(f"dev_{c}") for c in FIT),
+        *(F.percentile(F.round(F.abs(F.col(c) - F.col(f"mid_{c}")), 4), F.lit(0.5)).alias(f"dev_{c}") for c in FIT),
     )
     fits = F.lit(True)
     for c in FIT:
