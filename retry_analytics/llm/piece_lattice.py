@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retry_analytics.llm.frames import stored
+from retry_analytics.llm.frames import written
 from retry_analytics.llm.word_ids import vocabulary_path
 
 MARK = "▁"
@@ -83,8 +83,13 @@ def encode_words(words: DataFrame, pieces: DataFrame, longest: int = 16) -> Data
     return lattice.select("word", F.aggregate("edges", start, step, lambda b: F.get(b, F.size(b) - 1)["ids"]).alias("ids"))
 
 
+def _packed(ids: str) -> Column:
+    """The ids in a row as big-endian 32-bit integers, which tasks hold in far less memory than arrays."""
+    return F.unhex(F.array_join(F.transform(ids, lambda i: F.lpad(F.hex(i), 8, "0")), ""))
+
+
 def encode_texts(
-    docs: DataFrame, pieces: DataFrame, common: int = 200_000, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, pieces: DataFrame, common: int = 50_000, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``doc_id`` and ``ids`` of every whole text, with white space taken as single spaces.
 
@@ -108,11 +113,12 @@ def encode_texts(
                 seen.clear()
         yield table(seen)
 
-    words = rows.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    spread = max(8, rows.rdd.getNumPartitions() * 2)
-    spelled = stored(encode_words(words.select("word").repartition(spread, "word"), pieces).join(words, "word"))
+    words = written(rows.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    spread = 8 * max(1, rows.rdd.getNumPartitions())
+    ids = encode_words(words.select("word").repartition(spread, "word"), pieces).select("word", _packed("ids").alias("ids"))
+    spelled = written(ids.join(words, "word"))
     top = spelled.orderBy(F.desc("n"), "word").limit(common).select("word", "ids").toPandas()
-    known = {w.encode(): np.asarray(ids, np.int32).tobytes() for w, ids in zip(top["word"], top["ids"])}
+    known = {w.encode(): bytes(ids) for w, ids in zip(top["word"], top["ids"])}
     shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def uncommon(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -132,9 +138,9 @@ def encode_texts(
         for frame in frames:
             ids = []
             for text, words, word_ids in zip(frame["text"], frame["words"], frame["word_ids"]):
-                own = {} if words is None else {w.encode(): np.asarray(i, np.int32).tobytes() for w, i in zip(words, word_ids)}
+                own = {} if words is None else {w.encode(): i for w, i in zip(words, word_ids)}
                 parts = (shared.value.get(w) or own[w] for w in (text or "").encode("utf-8", "replace").split())
-                ids.append(np.frombuffer(b"".join(parts), np.int32))
+                ids.append(np.frombuffer(b"".join(parts), ">i4").astype(np.int32))
             yield pd.DataFrame({"doc_id": frame["doc_id"], "ids": ids})
 
     return rows.join(found, "doc_id", "left").mapInPandas(look_up, "doc_id long, ids array<int>")

@@ -54,7 +54,6 @@ def preference_rows(chosen: DataFrame, rejected: DataFrame, turns_per_row: int =
         *(F.when(~shared, F.col(side)).alias(side) for side in ("chosen", "rejected")),
     )
     sides = ("prompt", "chosen", "rejected")
-    sides = ("prompt", "chosen", "rejected")
 
     def in_order(side: str) -> Column:
         turns = F.sort_array(F.collect_list(F.when(F.col(side).isNotNull(), F.struct("turn", F.col(side).alias("said")))))
