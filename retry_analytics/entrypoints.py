@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -209,7 +210,7 @@ def slot_prob_wide(spark, tables_dir):
 
 
 def shadow_replay(spark, tables_dir):
-    return pi.shadow_replay(_t(spark, tables_dir), _model(spark, tables_dir))
+    return pi.shadow_replay(_t(spark, tables_dir), _out(spark, "replay"), _model(spark, tables_dir))
 
 
 def shadow_log_csv_roundtrip(spark, tables_dir):
@@ -434,6 +435,7 @@ def _marked(spark, tables_dir):
 
 def train_classifier(spark, tables_dir):
     model = _model(spark, tables_dir)
+    model.save(f"{_out(spark, 'models')}/{model.version}")
     marked = _marked(spark, tables_dir)
     rows = marked.where(F.col("in_cal") | F.col("in_val")).withColumn(
         "split",
@@ -476,11 +478,17 @@ def feature_attribution(spark, tables_dir, sample_rows: int = 5000, permutations
 
 
 def model_comparison(spark, tables_dir):
-    model = _model(spark, tables_dir)
-    hold = _marked(spark, tables_dir).where(F.col("in_holdout")).select(*MODEL_ROW_COLUMNS)
-    calibrated = model.score(hold, "prob").withColumn("model", F.lit("boosted_trees_calibrated"))
-    raw = model.raw_scores(hold, "prob").withColumn("model", F.lit("boosted_trees_raw"))
-    return mdl.model_comparison(calibrated.unionByName(raw))
+    """Boosted trees, with and without calibration, and a logistic regression on the same holdout rows."""
+    model, marked = _model(spark, tables_dir), _marked(spark, tables_dir)
+    linear = mdl.fit_linear_classifier(marked.where("in_train"))
+    hold = marked.where("in_holdout").select(*MODEL_ROW_COLUMNS)
+    scored = {
+        "boosted_trees_calibrated": model.score(hold, "prob"),
+        "boosted_trees_raw": model.raw_scores(hold, "prob"),
+        "logistic_regression": linear.raw_scores(hold, "prob"),
+    }
+    named = [rows.withColumn("model", F.lit(name)) for name, rows in scored.items()]
+    return mdl.model_comparison(reduce(DataFrame.unionByName, named))
 
 
 def group_kfold(spark, tables_dir, n_folds: int = 5):

@@ -78,6 +78,22 @@ def classifier_pipeline(
     return Pipeline(stages=[*indexers, assembler, gbt])
 
 
+def fit_linear_classifier(train: DataFrame, label: str = "is_success") -> CalibratedModel:
+    """A logistic regression over the same features, the simpler candidate beside the boosted trees."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+
+    places, coded = ([f"{c}__{kind}" for c in CATEGORICAL_FEATURES] for kind in ("idx", "code"))
+    stages = [
+        StringIndexer(inputCols=CATEGORICAL_FEATURES, outputCols=places, handleInvalid="keep", stringOrderType="alphabetAsc"),
+        OneHotEncoder(inputCols=places, outputCols=coded, handleInvalid="keep"),
+        VectorAssembler(inputCols=NUMERIC_FEATURES + coded, outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol=label, maxIter=50, regParam=0.001),
+    ]
+    return CalibratedModel(Pipeline(stages=stages).fit(prepare(train, label)), None, 1.0, "logistic_regression")
+
+
 def prepare(rows: DataFrame, label: str = "is_success") -> DataFrame:
     """Model inputs: sanitized features and a double label."""
     return sanitize(rows).withColumn(label, F.col(label).cast("double"))
