@@ -271,6 +271,11 @@ def trigger_log_append(spark, tables_dir):
     return pd_.trigger_log_after_append(_t(spark, tables_dir), _out(spark, "trigger"))
 
 
+def model_vs_reality(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return dsp.model_vs_reality(t.trigger_history, t.dunning_schedule)
+
+
 def invoice_status_resolve(spark, tables_dir):
     t = _t(spark, tables_dir)
     return dsp.invoice_status_resolve(t.status_responses, t.status_map)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retry_analytics.functions.columns import strip_ws, uniform, uniform_int, variant_string, variant_text
@@ -122,6 +122,34 @@ def idempotency_key(invoice_id, attempt_number, at) -> F.Column:
     return F.concat_ws("|", invoice_id, attempt_number.cast("string"), hour)
 
 
+def model_vs_reality(history: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Per model version and UTC day, how often real retry calls succeeded and how likely the model had thought it.
+
+    A call takes version and score from the schedule row of its idempotency key that was the latest created by then.
+    Calls and schedule rows of a key are put in one order for that, so no call is paired with all of them.
+    """
+    ok = F.coalesce(F.col("api_response_status") == 200, F.lit(False)).alias("ok")
+    calls = real_calls(history).select("idempotency_key", F.col("triggered_at").alias("at"), ok)
+    key = idempotency_key(F.col("invoice_id"), F.col("attempt_number"), F.col("optimal_retry_at_utc"))
+    planned = schedule.where("created_at is not null").select(
+        key.alias("idempotency_key"), F.col("created_at").alias("at"), F.struct("max_prob", "model_version_id").alias("plan")
+    )
+    in_time = Window.partitionBy("idempotency_key").orderBy("at", F.col("ok").isNotNull(), "plan.max_prob", "plan.model_version_id")
+    latest = F.last("plan", ignorenulls=True).over(in_time.rowsBetween(Window.unboundedPreceding, 0))
+    matched = calls.unionByName(planned, allowMissingColumns=True).withColumn("plan", latest).where("ok is not null")
+    scored = F.col("plan.max_prob").isNotNull()
+    counted = matched.groupBy(
+        F.coalesce("plan.model_version_id", F.lit("unknown")).alias("model_version_id"), F.to_date("at").alias("trigger_date")
+    ).agg(
+        F.count("*").alias("calls"), F.count_if("ok").alias("succeeded"), F.count_if(scored).alias("scored"),
+        F.avg("plan.max_prob").alias("mean_predicted"), F.count_if(scored & F.col("ok")).alias("scored_succeeded"),
+    )
+    return counted.select(
+        "model_version_id", "trigger_date", "calls", "succeeded", (F.col("succeeded") / F.col("calls")).alias("success_rate"),
+        "scored", "mean_predicted", (F.col("mean_predicted") - F.try_divide("scored_succeeded", "scored")).alias("gap"),
+    )
+
+
 def idempotent_outbox(capped_rows: DataFrame) -> DataFrame:
     """One row per idempotency key; capped when any of its rows is capped."""
     keyed = capped_rows.withColumn(

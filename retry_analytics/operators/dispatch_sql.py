@@ -45,6 +45,26 @@ SELECT idempotency_key, min(invoice_id) AS invoice_id, min(attempt_number) AS at
   min(date_trunc('hour', optimal_retry_at_utc)) AS scheduled_hour, bool_or(capped) AS capped
 FROM keyed GROUP BY idempotency_key"""
 
+MODEL_VS_REALITY_SQL = f"""WITH calls AS (
+  SELECT row_number() OVER () AS call, idempotency_key, timezone('UTC', triggered_at) AS called,
+    coalesce(api_response_status = 200, false) AS ok
+  FROM trigger_history WHERE error_message IS NULL OR error_message NOT IN ({_MARKERS})),
+planned AS (
+  SELECT invoice_id || '|' || CAST(attempt_number AS VARCHAR) || '|' ||
+    strftime(date_trunc('hour', timezone('UTC', optimal_retry_at_utc)), '%Y-%m-%dT%H:00:00Z') AS idempotency_key,
+    timezone('UTC', created_at) AS created_at, max_prob, model_version_id
+  FROM dunning_schedule),
+matched AS (
+  SELECT c.called, c.ok, p.max_prob, coalesce(p.model_version_id, 'unknown') AS version
+  FROM calls c LEFT JOIN planned p ON p.idempotency_key = c.idempotency_key AND p.created_at <= c.called
+  QUALIFY row_number() OVER (PARTITION BY c.call ORDER BY p.created_at DESC NULLS LAST, p.max_prob DESC NULLS LAST,
+    p.model_version_id DESC NULLS LAST) = 1)
+SELECT version AS model_version_id, CAST(called AS DATE) AS trigger_date, count(*) AS calls,
+  count(*) FILTER (WHERE ok) AS succeeded, count(*) FILTER (WHERE ok) / count(*) AS success_rate,
+  count(max_prob) AS scored, avg(max_prob) AS mean_predicted,
+  avg(max_prob) - avg(CAST(ok AS INT)) FILTER (WHERE max_prob IS NOT NULL) AS gap
+FROM matched GROUP BY ALL"""
+
 _IS_OBJECT = "(json_valid(body) AND json_type(body) = 'OBJECT')"
 _TXN = json_text("body", "$.transaction.id")
 

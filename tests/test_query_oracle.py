@@ -16,6 +16,7 @@ CASES = [
     ("velocity_cap", ep.velocity_cap, d.VELOCITY_CAP_SQL),
     ("idempotent_outbox", ep.idempotent_outbox, d.IDEMPOTENT_OUTBOX_SQL),
     ("response_normalize", ep.response_normalize, d.RESPONSE_NORMALIZE_SQL),
+    ("model_vs_reality", ep.model_vs_reality, d.MODEL_VS_REALITY_SQL),
     ("invoice_status_resolve", ep.invoice_status_resolve, d.INVOICE_STATUS_RESOLVE_SQL),
     ("shadow_first_last", ep.shadow_first_last, c.SHADOW_FIRST_LAST_SQL),
     ("pre_recovery_attempt", ep.pre_recovery_attempt, c.PRE_RECOVERY_ATTEMPT_SQL),
