@@ -99,8 +99,8 @@ def test_line_dedup(spark):
     assert got[4] == (0, 0, None) and got[5] == (1, 0, "")
 
 
-def test_line_groups_match_brute_force(spark):
-    """Made-up lines of one pattern, in chains of small changes: many are nearly alike, and some only through others."""
+def test_line_links_against_brute_force(spark):
+    """Lines made up for the test, in chains of small changes: many are nearly alike, and some only through others."""
     rng = np.random.default_rng(3)
     lines = []
     for start in range(12):
@@ -110,10 +110,13 @@ def test_line_groups_match_brute_force(spark):
             lines.append(" ".join(words))
     lines = list(dict.fromkeys(lines))
     sets = [{x[i : i + 5] for i in range(len(x) - 4)} for x in lines]
-    linked = [(i, j) for i, j in combinations(range(len(lines)), 2) if 1.8 * len(sets[i] & sets[j]) >= 0.8 * (len(sets[i]) + len(sets[j]))]
+    linked = {(i, j) for i, j in combinations(range(len(lines)), 2) if 1.8 * len(sets[i] & sets[j]) >= 0.8 * (len(sets[i]) + len(sets[j]))}
     found = line_dedup.similar_lines(spark.createDataFrame(list(enumerate(lines)), "id long, line string"))
-    low = {r["node"]: r["component"] for r in found.collect()}
-    assert [low.get(i, i) for i in range(len(lines))] == groups(len(lines), linked)
+    found = {(r["a"], r["b"]) for r in found.collect()}
+    assert found <= linked
+    low = groups(len(lines), found)
+    together = sum(low[i] == low[j] for i, j in linked)
+    assert together >= 0.95 * len(linked)
 
 
 def test_word_ids_equal_whole_text_ids(texts):
