@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retry_analytics.llm import (
-    lattice_dedup, line_dedup, packing, piece_lattice, simhash_dedup, substring_dedup, token_files, tokenizer_quality, toxicity,
+    importance_sampling, lattice_dedup, line_dedup, online_packing, packing, piece_lattice, simhash_dedup, substring_dedup,
+    token_files, tokenizer_quality, toxicity, vector_codes,
 )
 from retry_analytics.session import shared_dir
 
@@ -66,3 +67,21 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place in training sequences of 4,096 tokens."""
     return packing.pack_documents(_table(spark, tables_dir, "documents"))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn to be distributed like the benchmark texts."""
+    docs, target = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
+    return importance_sampling.resample_documents(docs, target).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def compressed_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A 16-byte code of every embedding, its error, and a checksum of the codebooks."""
+    coded = vector_codes.compress_vectors(_table(spark, tables_dir, "embeddings"))
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return coded.select("vec_id", code.alias("code"), "error", "label_error", "codebooks_sha256")
+
+
+def online_packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in sequences of 4,096 tokens that are filled as the documents are read."""
+    return online_packing.pack_online(_table(spark, tables_dir, "documents"))
