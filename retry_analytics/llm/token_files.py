@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from retry_analytics.llm.frames import written
 from retry_analytics.llm.word_ids import vocabulary_path, word_bpe
 
 
@@ -35,16 +37,19 @@ def write_token_files(
     source = vocabulary or vocabulary_path("word_bpe_49k.json")
     end = np.array([end_id], "<u4").tobytes()
 
-    def encode(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_bpe(source)
-        for frame in frames:
-            ids = [np.frombuffer(words.of(text) + end, "<i4") for text in frame["text"]]
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "ids": ids})
+        for batch in batches:
+            ids = [words.of(text.as_py()) + end for text in batch["text"]]
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int64) // 4
+            flat = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(ids))])
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], lists], ["doc_id", "ids"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     (
-        ordered.mapInPandas(encode, "doc_id long, ids array<int>").write.mode("errorifexists")
+        ordered.mapInArrow(encode, "doc_id long, ids array<int>").write.mode("errorifexists")
         .option("orc.compress", "ZSTD").option("orc.stripe.size", stripe_mb << 20)
         .option("orc.create.index", "true").option("orc.row.index.stride", 10_000)
         .option("orc.bloom.filter.columns", "doc_id").option("orc.bloom.filter.fpp", 0.01)
@@ -62,25 +67,31 @@ def token_index(files: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``start`` (ids of all documents before it),
     ``n_tokens`` and ``ids_crc32``, the checksum of the ids as little-endian
-    unsigned 32-bit integers. Starts are summed within each file and carried on
-    from file to file; the table of files is the only one summed as a whole.
+    unsigned 32-bit integers. The files are read once: their sizes are stored,
+    starts are summed within each file and carried on from file to file in
+    order of their ids. The table of files is the only one summed as a whole.
     Rows that share an id stand in any order.
     """
 
-    def measure(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            yield frame[["file", "doc_id"]].assign(
-                n_tokens=[len(ids) for ids in frame["ids"]],
-                ids_crc32=[zlib.crc32(np.asarray(ids, "<i4").tobytes()) for ids in frame["ids"]],
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch["ids"]
+            at = lists.offsets.to_numpy()
+            ids = memoryview(lists.values.to_numpy().astype("<i4", copy=False)).cast("B")
+            sums = pa.array((zlib.crc32(ids[4 * a : 4 * b]) for a, b in pairwise(at.tolist())), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch["file"], batch["doc_id"], pa.array(np.diff(at).astype(np.int64)), sums], ["file", "doc_id", "n_tokens", "ids_crc32"]
             )
 
-    sizes = files.select(F.col("_metadata.file_name").alias("file"), "doc_id", "ids").mapInPandas(
-        measure, "file string, doc_id long, n_tokens long, ids_crc32 long"
+    sizes = written(
+        files.select(F.col("_metadata.file_name").alias("file"), "doc_id", "ids")
+        .mapInArrow(measure, "file string, doc_id long, n_tokens long, ids_crc32 long")
     )
     in_file = Window.partitionBy("file").orderBy(F.col("doc_id").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
     summed = sizes.withColumn("end", F.sum("n_tokens").over(in_file))
-    totals = sizes.groupBy("file").agg(F.sum("n_tokens").alias("total"))
-    base = totals.select("file", (F.sum("total").over(Window.orderBy("file")) - F.col("total")).alias("base"))
+    lowest = F.min(F.coalesce("doc_id", F.lit(-1 << 63))).alias("lowest")
+    totals = sizes.groupBy("file").agg(F.sum("n_tokens").alias("total"), lowest)
+    base = totals.select("file", (F.sum("total").over(Window.orderBy("lowest", "file")) - F.col("total")).alias("base"))
     return summed.join(base, "file").select(
         "doc_id", (F.col("base") + F.col("end") - F.col("n_tokens")).alias("start"), "n_tokens", "ids_crc32"
     )

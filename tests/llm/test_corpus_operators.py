@@ -140,6 +140,18 @@ def test_token_files_round_trip(spark, texts, tmp_path):
     assert sorted(map(tuple, token_files.token_index(token_files.read_token_files(spark, path)).collect())) == wanted
 
 
+def test_token_files_are_placed_by_their_ids_not_their_names(spark, tmp_path):
+    """A stored folder whose later file sorts first by name, as happens from 100,000 files on; and one without rows."""
+    for name, rows in (("part-99999", [(1, [5, 2]), (2, [2])]), ("part-100000", [(3, [7, 8, 2])]), ("part-3", [])):
+        spark.createDataFrame(rows, "doc_id long, ids array<int>").coalesce(1).write.orc(f"file://{tmp_path}/{name}")
+        for part in (tmp_path / name).glob("*.orc"):
+            part.rename(tmp_path / f"{name}.orc")
+    files = token_files.read_token_files(spark, f"file://{tmp_path}/*.orc")
+    assert sorted((r["doc_id"], r["start"]) for r in token_files.token_index(files).collect()) == [(1, 0), (2, 2), (3, 3)]
+    token_files.write_token_files(table(spark, []), f"file://{tmp_path}/none")
+    assert token_files.token_index(token_files.read_token_files(spark, f"file://{tmp_path}/none")).isEmpty()
+
+
 def test_packing_is_gapless_and_dense(spark, texts):
     rows = packing.pack_documents(table(spark, texts)).toPandas().sort_values(["sequence_id", "offset"])
     ends = rows.groupby("sequence_id")["length"].cumsum()
