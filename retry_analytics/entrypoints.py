@@ -472,14 +472,15 @@ def profit_threshold(spark, tables_dir):
 
 
 def feature_importance(spark, tables_dir):
-    return mdl.feature_importance(_model(spark, tables_dir))
+    return mdl.feature_importance(spark, _model(spark, tables_dir))
 
 
-def feature_attribution(spark, tables_dir, sample_rows: int = 5000, permutations: int = 8, seed: int = 42):
+def feature_attribution(spark, tables_dir, sample_rows: int = 5000, seed: int = 42):
+    """What each feature adds to the model's log-odds, for a sample of training rows."""
     from retry_analytics.operators.attribution import shapley_sample
 
     marked = _marked(spark, tables_dir)
-    return shapley_sample(marked.where(F.col("in_train")), _model(spark, tables_dir), sample_rows, permutations, seed)
+    return shapley_sample(marked.where(F.col("in_train")), _model(spark, tables_dir).classifier, sample_rows, seed)
 
 
 def model_comparison(spark, tables_dir):

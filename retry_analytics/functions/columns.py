@@ -113,7 +113,9 @@ def variant_number(v: Column, path: str) -> Column:
 
 def local_wall_clock(ts, zone) -> Column:
     """UTC instant ``ts`` as wall-clock time (``TIMESTAMP_NTZ``) in ``zone``."""
-    return F.convert_timezone(F.lit("UTC"), col_(zone), col_(ts).cast("timestamp_ntz"))
+    # The one valid name that Spark cannot convert goes by its newer name.
+    known = F.when(col_(zone) == "ROC", F.lit("Asia/Taipei")).otherwise(col_(zone))
+    return F.convert_timezone(F.lit("UTC"), known, col_(ts).cast("timestamp_ntz"))
 
 
 def fractional_hour(local) -> Column:

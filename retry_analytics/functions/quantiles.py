@@ -76,8 +76,3 @@ def _value_at_rank(values, lo, hi, below, rank):
 
 def _fallback(data: DataFrame, q: float):
     return data.agg(F.percentile("_x", F.lit(q)).alias("p")).first()["p"]
-
-
-def dedup_edges(edges: Sequence[float]) -> list[float]:
-    """Sorted distinct edges (duplicate quantile edges are dropped)."""
-    return sorted(set(e for e in edges if e is not None))

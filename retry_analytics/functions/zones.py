@@ -13,6 +13,10 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Valid names that the JVM does not list but Spark converts.
+UNLISTED = frozenset({"EST", "MST", "HST", "GMT+0", "GMT-0", "ROC", "UTC"})
+
+
 @lru_cache(maxsize=1)
 def _python_zones() -> frozenset[str]:
     import zoneinfo
@@ -21,15 +25,15 @@ def _python_zones() -> frozenset[str]:
 
 
 def known_zones(spark: SparkSession) -> frozenset[str]:
-    """Zone ids the session's JVM can convert to (about 600 names)."""
+    """Valid zone names that the session can convert to (about 600)."""
     try:
         ids = spark.sparkContext._jvm.java.time.ZoneId.getAvailableZoneIds()
-        zones = frozenset(str(z) for z in ids)
+        zones = frozenset(str(z) for z in ids if not str(z).startswith("SystemV/"))
         if zones:
-            return zones | {"UTC"}
+            return zones | UNLISTED
     except Exception:
         pass
-    return _python_zones() | {"UTC"}
+    return _python_zones() | UNLISTED
 
 
 def valid_zone(spark: SparkSession, zone: Column) -> Column:

@@ -1,60 +1,120 @@
-"""Per-row feature attributions by permutation sampling of Shapley values.
-
-For a sampled row x, a random feature order and a background row z, the
-prefixes of the order give 22 mixed rows (the first k features from x, the
-rest from z). Scoring all of them and differencing consecutive prefixes
-credits each feature with its marginal effect; the average over orders is
-an unbiased estimate of the Shapley value (Štrumbelj and Kononenko, 2014).
-
-Everything is one Spark plan: the sample is a keyed-hash top-k (bounded by
-``sample_rows``), the orders and prefixes are exploded, the scorer runs
-once over all mixed rows, and a window over each (row, order) — 22 rows —
-takes the differences.
+"""Exact Shapley attributions of a boosted-tree score to its features.
+
+A tree's expected value with only some features known follows a row's own
+branch where the split's feature is known, and both branches in proportion to
+their training rows where it is not (Lundberg et al., 2020). Seen from one
+leaf, only the few features on its path matter, and each either lets the row
+through or not. The attributions are therefore worked out once for every such
+pattern of a leaf, over all subsets of the path's features, and then looked up.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from collections.abc import Iterable, Iterator
+from math import factorial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from retry_analytics.functions.columns import uniform, uniform_int
-from retry_analytics.operators.features import FEATURES
+from retry_analytics.functions.columns import uniform_int
+from retry_analytics.operators.boosting import BoostedTrees, Tree
+from retry_analytics.operators.features import FEATURES, sanitize
 
 KEYS = ["linked_invoice_id", "invoice_attempt_no"]
 
 
-def shapley_sample(rows: DataFrame, model, sample_rows: int = 5000, permutations: int = 8, seed: int = 42) -> DataFrame:
-    """Estimated attribution of every feature for up to ``sample_rows`` rows.
+class LeafShares(NamedTuple):
+    """A leaf's distinct ``features``, its ``steps`` (place among them, bins that pass) and what each pattern credits them."""
+
+    features: list[int]
+    steps: list[tuple[int, np.ndarray]]
+    credit: np.ndarray
+
+
+def _subset_weights(size: int) -> np.ndarray:
+    """Weight of each subset's value (rows) in each feature's Shapley value (columns)."""
+    subsets = np.arange(1 << size)
+    inside = (subsets[:, None] >> np.arange(size)) & 1
+    known = inside.sum(1)
+    orders = [factorial(k) * factorial(size - k - 1) / factorial(size) for k in range(size)]
+    joins = np.array([0.0, *orders])[known]
+    stays = np.array([*orders, 0.0])[known]
+    return np.where(inside == 1, joins[:, None], -stays[:, None])
+
+
+def leaf_shares(tree: Tree) -> list[LeafShares]:
+    """The leaves of a tree that training rows reach and whose path has a split."""
+    found = []
+    depth = len(tree.value).bit_length() - 1
+    for leaf, value in enumerate(tree.value):
+        features: dict[int, float] = {}
+        steps = []
+        node = len(tree.value) - 1 + leaf
+        if not tree.rows[node]:
+            continue
+        for _ in range(depth):
+            parent, is_left = (node - 1) // 2, node % 2 == 1
+            if tree.gain[parent]:
+                feature = int(tree.feature[parent])
+                features[feature] = features.get(feature, 1.0) * tree.rows[node] / tree.rows[parent]
+                steps.append((feature, tree.left[parent] == is_left))
+            node = parent
+        if not features:
+            continue
+        places, unknown = list(features), np.array(list(features.values()))
+        bits = (np.arange(1 << len(places))[:, None] >> np.arange(len(places))) & 1
+        passes, subsets = bits[:, None, :], bits[None, :, :]
+        worth = value * np.where(subsets == 1, passes, unknown).prod(2)
+        found.append(LeafShares(places, [(places.index(f), ok) for f, ok in steps], worth @ _subset_weights(len(places))))
+    return found
+
 
-    Output: one row per sampled row and feature with ``attribution`` (in
-    probability units) and ``base_prob``, the mean score of the background
-    rows it was measured against.
+def attributions(model: BoostedTrees, shares: list[LeafShares], bins: np.ndarray) -> np.ndarray:
+    """What each feature adds to each row's log-odds."""
+    credit = np.zeros((len(bins), len(model.features)))
+    for features, steps, table in shares:
+        passes = np.ones((len(features), len(bins)), bool)
+        for place, allowed in steps:
+            passes[place] &= allowed[bins[:, features[place]]]
+        credit[:, features] += table[(passes << np.arange(len(features))[:, None]).sum(0)]
+    return credit
+
+
+def base_log_odds(model: BoostedTrees) -> float:
+    """The model's mean log-odds over its training rows, where no feature is known."""
+    return model.start + sum(float(t.value @ t.rows[-len(t.value) :]) / max(1, t.rows[0]) for t in model.trees)
+
+
+def shapley_sample(rows: DataFrame, model: BoostedTrees, sample_rows: int = 5000, seed: int = 42) -> DataFrame:
+    """Attribution of every feature for up to ``sample_rows`` rows, drawn by a hash of their keys.
+
+    One row per sampled row and feature: ``attribution``, the model's
+    ``log_odds`` for the row and its ``base_log_odds``. The attributions of a
+    row add up to the difference of the two.
     """
-    keyed = rows.select(*dict.fromkeys([*KEYS, *FEATURES])).withColumn("_h", uniform_int(seed, *KEYS))
-    sample = keyed.orderBy("_h", *KEYS).limit(sample_rows)
-    sample = sample.withColumn("_row", (F.row_number().over(Window.orderBy("_h", *KEYS)) - 1).cast("long"))
-    n = sample.agg(F.count(F.lit(1)).alias("_n"))
-    pairs = sample.crossJoin(F.broadcast(n)).withColumn("_perm", F.explode(F.sequence(F.lit(0), F.lit(permutations - 1))))
-    pairs = pairs.withColumn(
-        "_bg_row", F.pmod(F.col("_row") + 1 + F.floor(uniform(seed, "_row", "_perm") * (F.col("_n") - 1)).cast("long"), F.col("_n"))
-    )
-    background = sample.select(F.col("_row").alias("_bg_row"), *[F.col(f).alias(f"_z_{f}") for f in FEATURES])
-    mixed = pairs.join(background, "_bg_row")
-    order = F.transform(
-        F.array_sort(F.array(*[F.struct(uniform_int(seed, "_row", "_perm", F.lit(f)).alias("u"), F.lit(f).alias("f")) for f in FEATURES])),
-        lambda s: s["f"],
-    )
-    mixed = mixed.withColumn("_order", order).withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(len(FEATURES)))))
-    pos = {f: F.array_position(F.col("_order"), F.lit(f)) - 1 for f in FEATURES}
-    blended = mixed.select(
-        "_row", "_perm", "_k", "_order",
-        *[F.when(pos[f] < F.col("_k"), F.col(f)).otherwise(F.col(f"_z_{f}")).alias(f) for f in FEATURES],
-    )
-    scored = model.score(blended, "_p")
-    w = Window.partitionBy("_row", "_perm").orderBy("_k")
-    steps = scored.withColumn("_delta", F.col("_p") - F.lag("_p").over(w)).withColumn(
-        "_base", F.first("_p").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    )
-    credited = steps.where(F.col("_k") > 0).withColumn("feature", F.element_at(F.col("_order"), F.col("_k")))
-    per_row = credited.groupBy("_row", "feature").agg(F.avg("_delta").alias("attribution"), F.avg("_base").alias("base_prob"))
-    return per_row.join(sample.select("_row", *KEYS), "_row").select(*KEYS, "feature", "attribution", "base_prob")
+    drawn = rows.select(*dict.fromkeys([*KEYS, *FEATURES])).orderBy(uniform_int(seed, *KEYS), *KEYS).limit(sample_rows)
+    inputs = sanitize(drawn).select(*KEYS, *[c.alias(f"x{i}") for i, c in enumerate(model.inputs())])
+    base, features = base_log_odds(model), model.features
+
+    def explain(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shares = [leaf for tree in model.trees for leaf in leaf_shares(tree)]
+        for batch in batches:
+            bins = model.bins([c.to_numpy(zero_copy_only=False) for c in batch.columns[len(KEYS) :]])
+            each = np.repeat(np.arange(batch.num_rows), len(features))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    *(batch[key].take(pa.array(each)) for key in KEYS),
+                    pa.array(features * batch.num_rows),
+                    pa.array(attributions(model, shares, bins).ravel()),
+                    pa.array(model.log_odds(bins)[each]),
+                    pa.array(np.full(len(each), base)),
+                ],
+                [*KEYS, "feature", "attribution", "log_odds", "base_log_odds"],
+            )
+
+    types = dict(inputs.dtypes)
+    keys = ", ".join(f"{key} {types[key]}" for key in KEYS)
+    spread = inputs.repartition(max(1, min(inputs.sparkSession.sparkContext.defaultParallelism, sample_rows // 100)))
+    return spread.mapInArrow(explain, f"{keys}, feature string, attribution double, log_odds double, base_log_odds double")

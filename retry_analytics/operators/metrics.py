@@ -162,13 +162,16 @@ def cumulative_gains(df: DataFrame, p: str = "suggested_max_prob", y: str = "rec
 
 
 def isotonic_fit(df: DataFrame, x: str, y: str, weight: str | None = None):
-    """Fit MLlib's isotonic regression (non-decreasing) on one row per distinct score: mean outcome and weight."""
+    """Fit MLlib's isotonic regression (non-decreasing) on one row per distinct score: mean outcome and weight.
+
+    Scores are taken to six decimals, which bounds what the fit gathers at a million rows.
+    """
     from pyspark.ml.regression import IsotonicRegression
 
     known = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
     w = F.lit(1.0) if weight is None else F.col(weight).cast("double")
     rows = (
-        known.groupBy(F.col(x).cast("double").alias("_x"))
+        known.groupBy(F.round(F.col(x).cast("double"), 6).alias("_x"))
         .agg(F.sum(w * F.col(y).cast("double")).alias("_sum"), F.sum(w).alias("_w")).where("_w > 0")
         .select("_x", (F.col("_sum") / F.col("_w")).alias("_y"), "_w")
     )

@@ -1,21 +1,22 @@
-"""Training, calibration and threshold selection with Spark MLlib.
-
-The classifier is MLlib's gradient-boosted trees over the 21 features: the
-eight categories are indexed (unseen values get their own index, so new
-countries or gateways are still scored) and marked categorical, the
-thirteen numbers pass through. Early stopping uses a validation indicator
-column. A fitted isotonic map and a temperature turn raw probabilities into
-final scores (:class:`retry_analytics.operators.scoring.CalibratedModel`).
+"""Training, calibration and threshold selection.
+
+The classifier is gradient-boosted trees over the 21 features
+(:mod:`retry_analytics.operators.boosting`); new countries or gateways are
+still scored. Training stops after 50 rounds without gain on the validation
+rows and keeps the best round. A fitted isotonic map and a temperature turn raw
+probabilities into final scores
+(:class:`retry_analytics.operators.scoring.CalibratedModel`).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retry_analytics.functions.columns import uniform
+from retry_analytics.operators.boosting import BoostedTrees, fit_boosted_trees
 from retry_analytics.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES, sanitize
 from retry_analytics.operators.metrics import isotonic_fit, score_counts_by
 from retry_analytics.operators.scoring import CalibratedModel
@@ -23,59 +24,9 @@ from retry_analytics.operators.scoring import CalibratedModel
 MAX_ROUNDS = 1000
 LEARNING_RATE = 0.05
 DEPTH = 6
+PATIENCE = 50
 SEED = 42
 TEMPERATURE = 1.25
-# Assembler order: numbers first, then the indexed categories.
-MODEL_INPUTS = NUMERIC_FEATURES + CATEGORICAL_FEATURES
-
-
-def classifier_pipeline(
-    rows: DataFrame,
-    label: str = "is_success",
-    validation_col: str | None = None,
-    weight_col: str | None = None,
-    max_rounds: int = MAX_ROUNDS,
-    learning_rate: float = LEARNING_RATE,
-    depth: int = DEPTH,
-    seed: int = SEED,
-):
-    """An unfitted pipeline: category indexers, assembler, boosted trees.
-
-    ``maxBins`` must cover the largest category count, so the distinct
-    counts are taken first (one aggregate). ``validation_col`` (boolean)
-    marks rows used only to stop boosting when validation loss stops
-    improving; the best round is kept.
-    """
-    from pyspark.ml import Pipeline
-    from pyspark.ml.classification import GBTClassifier
-    from pyspark.ml.feature import StringIndexer, VectorAssembler
-
-    counts = rows.agg(*[F.count_distinct(c).alias(c) for c in CATEGORICAL_FEATURES]).first()
-    bins = max(32, max(int(counts[c]) for c in CATEGORICAL_FEATURES) + 2)
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep", stringOrderType="alphabetAsc")
-        for c in CATEGORICAL_FEATURES
-    ]
-    assembler = VectorAssembler(
-        inputCols=NUMERIC_FEATURES + [f"{c}__idx" for c in CATEGORICAL_FEATURES], outputCol="features", handleInvalid="keep"
-    )
-    gbt = GBTClassifier(
-        featuresCol="features",
-        labelCol=label,
-        maxIter=max_rounds,
-        stepSize=learning_rate,
-        maxDepth=depth,
-        seed=seed,
-        maxBins=bins,
-        lossType="logistic",
-        checkpointInterval=10,
-        validationTol=0.0,
-    )
-    if validation_col:
-        gbt.setValidationIndicatorCol(validation_col)
-    if weight_col:
-        gbt.setWeightCol(weight_col)
-    return Pipeline(stages=[*indexers, assembler, gbt])
 
 
 def fit_linear_classifier(train: DataFrame, label: str = "is_success") -> CalibratedModel:
@@ -99,49 +50,61 @@ def prepare(rows: DataFrame, label: str = "is_success") -> DataFrame:
     return sanitize(rows).withColumn(label, F.col(label).cast("double"))
 
 
-def fit_classifier(train: DataFrame, label: str = "is_success", validation_col: str | None = None, **kw):
-    data = prepare(train, label)
-    return classifier_pipeline(data, label, validation_col, **kw).fit(data)
+def fit_classifier(
+    rows: DataFrame, train: Column, validation: Column, label: str = "is_success", max_rounds: int = MAX_ROUNDS, **kw
+) -> BoostedTrees:
+    """Boosted trees fit on the ``train`` rows, with as many rounds as serve the ``validation`` rows best."""
+    return fit_classifiers(rows, [(train, validation)], label, max_rounds, **kw)[0]
+
+
+def fit_classifiers(
+    rows: DataFrame, parts: Sequence[tuple[Column, Column]], label: str = "is_success", max_rounds: int = MAX_ROUNDS, **kw
+) -> list[BoostedTrees]:
+    """One classifier for each pair of training and validation rows, fitted side by side."""
+    return fit_boosted_trees(
+        sanitize(rows), label, NUMERIC_FEATURES, CATEGORICAL_FEATURES, parts,
+        rounds=max_rounds, learning_rate=LEARNING_RATE, depth=DEPTH, patience=PATIENCE, **kw,
+    )
 
 
 def fit_calibrated(
-    train_and_val: DataFrame,
+    rows: DataFrame,
+    train: Column,
+    validation: Column,
     calibration: DataFrame,
-    validation_col: str = "in_val",
     label: str = "is_success",
     temperature: float = TEMPERATURE,
     version: str = "model",
     **kw,
 ) -> CalibratedModel:
     """Boosted trees fit on train (stopping on validation), isotonic map fit on calibration scores."""
-    classifier = fit_classifier(train_and_val, label, validation_col, **kw)
+    classifier = fit_classifier(rows, train, validation, label, **kw)
     raw = CalibratedModel(classifier, None, 1.0, version).raw_scores(calibration, "raw_prob")
     iso = isotonic_fit(raw, "raw_prob", label)
     return CalibratedModel(classifier, iso, temperature, version)
 
 
-def feature_importance(model: CalibratedModel, top: int = 20) -> DataFrame:
-    """Features ranked by the trees' impurity-gain importance, top ``top``."""
-    from pyspark.sql import SparkSession
-
-    gbt = model.classifier.stages[-1]
-    values = gbt.featureImportances.toArray().tolist()
-    spark = SparkSession.getActiveSession()
-    rows = spark.createDataFrame(list(zip(MODEL_INPUTS, [float(v) for v in values])), "feature string, importance double")
-    w = Window.orderBy(F.col("importance").desc(), F.col("feature").asc())
-    return rows.select(F.row_number().over(w).cast("int").alias("rank"), "feature", "importance").where(F.col("rank") <= top)
+def feature_importance(spark: SparkSession, model: CalibratedModel, top: int = 20) -> DataFrame:
+    """Features ranked by their share of the gain of all splits, top ``top``."""
+    ranked = sorted(model.classifier.importance().items(), key=lambda item: (-item[1], item[0]))[:top]
+    return spark.createDataFrame([(i, *item) for i, item in enumerate(ranked, 1)], "rank int, feature string, importance double")
 
 
 def f2_threshold(validation: DataFrame, holdout: DataFrame, p: str = "prob", y: str = "is_success") -> DataFrame:
-    """Validation threshold with the highest F2 (ties to the lowest), evaluated on the holdout."""
-    return f2_threshold_by(validation.withColumn("_g", F.lit(0)), holdout.withColumn("_g", F.lit(0)), ["_g"], p, y).drop("_g")
+    """Validation threshold with the highest F2 (ties to the lowest), evaluated on the holdout.
+
+    Always one row; without a success in validation there is no threshold, and the holdout figures are 0.
+    """
+    found = f2_threshold_by(validation.withColumn("_g", F.lit(0)), holdout.withColumn("_g", F.lit(0)), ["_g"], p, y)
+    one = validation.sparkSession.range(1).select(F.lit(0).alias("_g")).join(found, "_g", "left").drop("_g")
+    return one.fillna(0, [c for c in one.columns if c not in ("threshold", "val_f2")])
 
 
 def f2_threshold_by(validation: DataFrame, holdout: DataFrame, groups: Sequence[str], p: str = "prob", y: str = "is_success") -> DataFrame:
     groups = list(groups)
     c = score_counts_by(validation, groups, p, y)
     prec = F.col("tp") / (F.col("tp") + F.col("fp"))
-    rec = F.col("tp") / F.col("total_pos")
+    rec = F.try_divide("tp", "total_pos")
     f2 = F.try_divide(F.lit(5.0) * prec * rec, F.lit(4.0) * prec + rec)
     cand = c.withColumn("_f2", f2).where(F.col("_f2").isNotNull())
     best = cand.groupBy(*groups).agg(

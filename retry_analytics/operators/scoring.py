@@ -5,7 +5,7 @@ metrics work the same with a trained model or with a transparent formula.
 
 * :class:`LogitFormulaScorer` – a fixed logistic formula over the features; a
   baseline and a reference scorer whose results can be stated exactly.
-* :class:`CalibratedModel` – boosted trees (MLlib) followed by an isotonic
+* :class:`CalibratedModel` – boosted trees followed by an isotonic
   map and temperature scaling, trained by :mod:`retry_analytics.operators.model`.
 """
 
@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retry_analytics.operators.boosting import BoostedTrees
 from retry_analytics.operators.features import sanitize
 
 # Coefficients of the reference formula scorer: intercept, then per feature.
@@ -81,8 +82,8 @@ def temperature_scale(p: Column, temperature: float) -> Column:
 class CalibratedModel:
     """Boosted-tree classifier, isotonic calibration and temperature.
 
-    ``classifier`` is a fitted ``PipelineModel`` whose last stage emits a
-    ``probability`` vector; ``isotonic`` maps the raw probability to a
+    ``classifier`` is a fitted ``BoostedTrees``, or a ``PipelineModel`` whose
+    last stage emits a ``probability`` vector; ``isotonic`` maps the raw probability to a
     calibrated one (None skips it); ``temperature`` follows
     :func:`temperature_scale`.
     """
@@ -97,8 +98,11 @@ class CalibratedModel:
         from pyspark.ml.functions import vector_to_array
 
         cols = df.columns
-        scored = self.classifier.transform(sanitize(df) if set(_feature_names()) <= set(cols) else df)
-        scored = scored.withColumn(out, vector_to_array(F.col("probability"))[1])
+        clean = sanitize(df) if set(_feature_names()) <= set(cols) else df
+        if isinstance(self.classifier, BoostedTrees):
+            scored = self.classifier.predict(clean, out)
+        else:
+            scored = self.classifier.transform(clean).withColumn(out, vector_to_array(F.col("probability"))[1])
         return scored.select(*[F.col(c) for c in cols], out)
 
     def score(self, df: DataFrame, out: str = "prob") -> DataFrame:
@@ -114,8 +118,8 @@ class CalibratedModel:
         return scored.select(*[F.col(c) for c in cols], out)
 
     def save(self, path: str) -> None:
-        """Save both parts and the temperature below ``path``."""
-        self.classifier.write().overwrite().save(f"{path}/classifier")
+        """Save the boosted trees, the isotonic map and the temperature below ``path``."""
+        self.classifier.save(_active_spark(), f"{path}/classifier")
         if self.isotonic is not None:
             self.isotonic.write().overwrite().save(f"{path}/isotonic")
         spark = _active_spark()
@@ -126,12 +130,11 @@ class CalibratedModel:
 
     @classmethod
     def load(cls, path: str) -> "CalibratedModel":
-        from pyspark.ml import PipelineModel
         from pyspark.ml.regression import IsotonicRegressionModel
 
         spark = _active_spark()
         meta = spark.read.json(f"{path}/meta").first()
-        classifier = PipelineModel.load(f"{path}/classifier")
+        classifier = BoostedTrees.load(spark, f"{path}/classifier")
         iso = IsotonicRegressionModel.load(f"{path}/isotonic") if meta["has_isotonic"] else None
         return cls(classifier, iso, meta["temperature"], meta["version"])
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from retry_analytics.functions.columns import uniform
 from retry_analytics.operators import compare as cmp
 from retry_analytics.operators import metrics as mt
-from retry_analytics.operators.model import balanced_class_weights, fit_classifier, group_folds
+from retry_analytics.operators.model import fit_classifiers, group_folds
 from retry_analytics.operators.scoring import CalibratedModel
 
 REPORT_SCHEMA = "section string, metric string, value double, lo double, hi double"
@@ -81,16 +81,17 @@ def comparison_report(shadow_log: DataFrame, attempts: DataFrame, n_resamples: i
 def group_kfold(rows: DataFrame, n_folds: int = 5, seed: int = 42, max_rounds: int = 1000) -> DataFrame:
     """Per-fold AUC and average precision of models that never see their fold's invoices.
 
-    Each fold's model fits on the other folds with balanced class weights and
-    stops early on a tenth of their invoices, so the fold it scores has no say
-    in it; fold −1 holds the means of the fold metrics and the totals.
+    The five models are fitted side by side. Each stops early on a tenth of the
+    invoices of the other folds, so the fold it scores has no say in it; fold −1
+    holds the means of the fold metrics and the totals.
     """
-    folded = balanced_class_weights(group_folds(rows, n_folds, seed))
+    folded = group_folds(rows, n_folds, seed)
+    stops = uniform(seed + 1, "linked_invoice_id") < 0.1
+    others = [F.col("fold") != k for k in range(n_folds)]
+    models = fit_classifiers(folded, [(other & ~stops, other & stops) for other in others], max_rounds=max_rounds)
     parts = []
-    for k in range(n_folds):
-        fit_rows = folded.where(F.col("fold") != k).withColumn("_is_val", uniform(seed + 1, "linked_invoice_id") < 0.1)
-        clf = fit_classifier(fit_rows, "is_success", "_is_val", weight_col="weight", max_rounds=max_rounds, seed=seed)
-        scored = CalibratedModel(clf, None, 1.0, f"fold_{k}").raw_scores(folded.where(F.col("fold") == k), "prob")
+    for k, trees in enumerate(models):
+        scored = CalibratedModel(trees, None, 1.0, f"fold_{k}").raw_scores(folded.where(F.col("fold") == k), "prob")
         auc = mt.roc_auc(scored, "prob", "is_success").select("auc")
         ap = mt.average_precision(scored, "prob", "is_success").select("ap")
         size = scored.agg(

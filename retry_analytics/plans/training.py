@@ -64,9 +64,11 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def fit_retry_model(marked: DataFrame, version: str, temperature: float = TEMPERATURE, max_rounds: int = MAX_ROUNDS) -> CalibratedModel:
-    fit_rows = marked.where(F.col("in_train") | F.col("in_val")).withColumn("is_val", F.col("in_val") & ~F.col("in_train"))
-    cal_rows = marked.where(F.col("in_cal"))
-    return fit_calibrated(fit_rows, cal_rows, validation_col="is_val", temperature=temperature, version=version, max_rounds=max_rounds)
+    rows = marked.where(F.col("in_train") | F.col("in_val"))
+    validation = F.col("in_val") & ~F.col("in_train")
+    return fit_calibrated(
+        rows, F.col("in_train"), validation, marked.where("in_cal"), temperature=temperature, version=version, max_rounds=max_rounds
+    )
 
 
 def validation_metrics(scored_val: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -34,3 +36,10 @@ def shared_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; the job needs a shared folder for its outputs"
         )
     return path.rstrip("/")
+
+
+def stored_table(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a table of its own in the shared folder, and read it from there."""
+    path = f"{shared_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

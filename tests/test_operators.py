@@ -180,3 +180,24 @@ def test_salted_join_equals_plain_join(spark):
     plain = sorted(map(tuple, fact.join(dim, "cust", "left").select("txn", "cust", "v").collect()))
     salted = skew_safe_left_join(fact, dim, "cust", ["txn"], salts=8, max_broadcast_bytes=-1)
     assert sorted(map(tuple, salted.select("txn", "cust", "v").collect())) == plain
+
+
+def test_f2_threshold_without_a_success_in_validation(spark):
+    from retry_analytics.operators.model import f2_threshold
+
+    def rows(labels):
+        return spark.createDataFrame([(i / 10, y) for i, y in enumerate(labels)], "prob double, is_success int")
+
+    for validation in (rows([0, 0, 0]), rows([0]).limit(0)):
+        assert f2_threshold(validation, rows([0, 1])).select("threshold", "val_f2", "holdout_precision", "holdout_recall", "holdout_f2").collect() == [
+            (None, None, 0.0, 0.0, 0.0)
+        ]
+    found = f2_threshold(rows([0, 1, 0, 1]), rows([0, 0, 1])).first()
+    assert found["threshold"] == pytest.approx(0.1) and found["holdout_precision"] == 0.5 and found["holdout_recall"] == 1
+
+
+def test_valid_zones_that_the_jvm_does_not_list(spark):
+    names = ["EST", "MST", "HST", "ROC", "GMT+0", "GMT-0", "SystemV/EST5", "Nowhere/Else", None]
+    rows = spark.createDataFrame([(z, dt.datetime(2026, 7, 1, 12)) for z in names], "timezone string, updated_at timestamp")
+    got = {(r["timezone"], r["localized_time"].hour) for r in with_local_time(rows).collect()}
+    assert got == {("EST", 7), ("MST", 5), ("HST", 2), ("ROC", 20), ("GMT+0", 12), ("GMT-0", 12), ("UTC", 12)}
