@@ -26,6 +26,7 @@ from retry_analytics.operators import backtest as bt
 from retry_analytics.operators import compare as cmp
 from retry_analytics.operators import dispatch as dsp
 from retry_analytics.operators import metrics as mt
+from retry_analytics.operators import drift, timing
 from retry_analytics.operators import model as mdl
 from retry_analytics.operators import splits as spl
 from retry_analytics.operators.active import ACTIVE_COLUMNS, DEFAULT_AS_OF, SHADOW_ACTIVE_COLUMNS, previous_state
@@ -38,6 +39,7 @@ from retry_analytics.operators.enrich import (
     invoice_link_extract as _invoice_link_extract,
     source_scan as _source_scan,
 )
+from retry_analytics.operators.calibration import calibration_tuning as tune_calibration
 from retry_analytics.operators.features import (
     CANDIDATE_COLUMNS,
     FEATURES,
@@ -52,6 +54,7 @@ from retry_analytics.plans import attempts as pa
 from retry_analytics.plans import dispatch as pd_
 from retry_analytics.plans import inference as pi
 from retry_analytics.plans import training as pt
+from retry_analytics.plans.schedule import update_schedule
 from retry_analytics.session import shared_dir, use_utc
 from retry_analytics.sources.sinks import append_partitioned, cached_snapshot, read_csv_log, read_with_schema, write_csv_log
 from retry_analytics.sources.tables import Tables
@@ -276,6 +279,11 @@ def model_vs_reality(spark, tables_dir):
     return dsp.model_vs_reality(t.trigger_history, t.dunning_schedule)
 
 
+def schedule_status_update(spark, tables_dir):
+    """The stored schedule after closing rows that were called or whose invoice is paid."""
+    return update_schedule(_t(spark, tables_dir), _out(spark, "schedule"))
+
+
 def invoice_status_resolve(spark, tables_dir):
     t = _t(spark, tables_dir)
     return dsp.invoice_status_resolve(t.status_responses, t.status_map)
@@ -483,6 +491,24 @@ def feature_attribution(spark, tables_dir, sample_rows: int = 5000, seed: int =
     return shapley_sample(marked.where(F.col("in_train")), _model(spark, tables_dir).classifier, sample_rows, seed)
 
 
+def calibration_tuning(spark, tables_dir):
+    """Isotonic and sigmoid calibration at four temperatures, judged on validation rows."""
+    model, marked = _model(spark, tables_dir), _marked(spark, tables_dir)
+    cal, val = (model.raw_scores(marked.where(part).select(*MODEL_ROW_COLUMNS), "raw_prob") for part in ("in_cal", "in_val"))
+    return tune_calibration(cal, val)
+
+
+def feature_drift(spark, tables_dir):
+    """Distance of each day's logged features from those of the training rows."""
+    return drift.feature_drift(_marked(spark, tables_dir).where("in_train"), drift.logged_features(_t(spark, tables_dir).shadow_log))
+
+
+def retry_timing_effect(spark, tables_dir):
+    """Success of attempts by their distance from the nearest suggested retry time."""
+    t = _t(spark, tables_dir)
+    return timing.retry_timing_effect(t.shadow_log, pa.attempts(t))
+
+
 def model_comparison(spark, tables_dir):
     """Boosted trees, with and without calibration, and a logistic regression on the same holdout rows."""
     model, marked = _model(spark, tables_dir), _marked(spark, tables_dir)

@@ -187,3 +187,19 @@ FROM (WITH {comparison_cte(view, deciles=False)} SELECT * FROM cmp)"""
 
 
 DUAL_PATH_SUMMARY_SQL = f"{_dual('first_view', 'first')}\nUNION ALL\n{_dual('latest_view', 'latest')}"
+
+RETRY_TIMING_EFFECT_SQL = f"""WITH {enriched_cte()}, tried AS (
+    SELECT linked_invoice_id AS invoice_id, txn_id, max(updated_at) AS at,
+           max((lower(trim(coalesce(status, ''))) = 'success')::int) AS ok
+    FROM enriched GROUP BY ALL
+),
+near AS (
+    SELECT t.ok, abs(epoch_us(t.at) - epoch_us(s.suggested_optimal_retry_at)) / 3.6e9 AS hours, s.suggested_max_prob AS score,
+           row_number() OVER (PARTITION BY t.invoice_id, t.txn_id ORDER BY
+               abs(epoch_us(t.at) - epoch_us(s.suggested_optimal_retry_at)), s.suggested_max_prob DESC NULLS LAST) AS place
+    FROM tried t JOIN shadow_log s ON s.invoice_id = t.invoice_id AND s.inference_run_at < t.at AND s.suggested_optimal_retry_at IS NOT NULL
+),
+bands(distance_band, low, high) AS (VALUES ('0-6h', -1, 6), ('6-12h', 6, 12), ('12-24h', 12, 24), ('over 24h', 24, 1e12))
+SELECT distance_band, count(ok) AS attempts, coalesce(sum(ok), 0)::bigint AS succeeded, avg(ok) AS success_rate, avg(score) AS mean_predicted
+FROM bands LEFT JOIN near ON place = 1 AND hours > low AND hours <= high GROUP BY distance_band
+"""

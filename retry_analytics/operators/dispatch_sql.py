@@ -121,3 +121,19 @@ SELECT CAST(count(*) AS BIGINT) AS total, CAST(0 AS BIGINT) AS dry_run,
   CAST(count_if(status = 'VELOCITY_CAP_7D') AS BIGINT) AS capped, CAST(count_if(status = 'Success') AS BIGINT) AS success,
   CAST(count_if(status IN ('Failed', 'Error')) AS BIGINT) AS failed
 FROM audit"""
+
+SCHEDULE_STATUS_UPDATE_SQL = f"""WITH calls AS (
+  SELECT * FROM trigger_history
+  WHERE timezone('UTC', triggered_at) <= TIMESTAMP '2026-03-01' AND (error_message IS NULL OR error_message NOT IN ({_MARKERS}))),
+paid AS (
+  SELECT invoice_id FROM calls WHERE api_response_status = 200
+  UNION
+  SELECT {json_text('raw_json', '$.linked_invoices[0].invoice_id')} FROM payment_transactions
+  WHERE timezone('UTC', updated_at) <= TIMESTAMP '2026-03-01' AND lower({strip_sql('status')}) = 'success')
+SELECT * REPLACE (CASE
+    WHEN status <> 'PENDING' THEN status
+    WHEN invoice_id || '|' || CAST(attempt_number AS VARCHAR) || '|' ||
+      strftime(date_trunc('hour', timezone('UTC', optimal_retry_at_utc)), '%Y-%m-%dT%H:00:00Z') IN (SELECT idempotency_key FROM calls) THEN 'TRIGGERED'
+    WHEN invoice_id IN (SELECT invoice_id FROM paid WHERE invoice_id IS NOT NULL) THEN 'CANCELLED_PAID'
+    ELSE status END AS status)
+FROM dunning_schedule"""

@@ -106,3 +106,33 @@ def cached_snapshot(spark: SparkSession, location: str, build, force_refresh: bo
         current = f"{location.rstrip('/')}/{new_version_name()}"
         build().write.mode("errorifexists").parquet(current)
     return spark.read.parquet(current)
+
+
+def read_partitioned(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame | None:
+    """The table of the newest committed version at ``location``; ``None`` before the first."""
+    current = latest_committed_version(spark, location)
+    if current is None:
+        return None
+    folders = [row["folder"] for row in spark.read.schema("value string, folder string").parquet(current).collect()]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).option("basePath", f"{location.rstrip('/')}/data").parquet(*sorted(folders))
+    return rows.select(*spark.createDataFrame([], schema).columns)
+
+
+def replace_partitions(rows: DataFrame, location: str, partition_col: str) -> None:
+    """Put ``rows`` in place of the partitions they belong to, in one step for every reader.
+
+    The rows go to new folders. A version is a small list of each partition's
+    current folder, and committing that list is the only step that readers see:
+    they find all the new partitions or none, and a reader that has started
+    keeps the folders it began with. One writer at a time may update a table.
+    """
+    spark, location = rows.sparkSession, location.rstrip("/")
+    version = new_version_name()
+    target = f"{location}/data/{version}"
+    rows.write.partitionBy(partition_col).mode("errorifexists").parquet(target)
+    current = latest_committed_version(spark, location)
+    known = {r["value"]: r["folder"] for r in spark.read.parquet(current).collect()} if current else {}
+    known |= {name: f"{target}/{name}" for name in list_dirs(spark, target) if "=" in name}
+    spark.createDataFrame(sorted(known.items()), "value string, folder string").coalesce(1).write.parquet(f"{location}/{version}")

@@ -11,6 +11,8 @@ from retry_analytics.operators import metrics_sql as m
 from tests.oracle import assert_same, duck
 
 CASES = [
+    ("schedule_status_update", ep.schedule_status_update, d.SCHEDULE_STATUS_UPDATE_SQL),
+    ("retry_timing_effect", ep.retry_timing_effect, c.RETRY_TIMING_EFFECT_SQL),
     ("due_retries", ep.due_retries, d.DUE_RETRIES_SQL),
     ("rolling_retry_counts", ep.rolling_retry_counts, d.ROLLING_RETRY_COUNTS_SQL),
     ("velocity_cap", ep.velocity_cap, d.VELOCITY_CAP_SQL),
