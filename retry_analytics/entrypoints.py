@@ -623,3 +623,11 @@ def retry_velocity_stream(spark, tables_dir):
 
     _t(spark, tables_dir)
     return run_velocity_stream(spark, tables_dir, _out(spark, "stream_velocity"))
+
+
+def dunning_expiry_stream(spark, tables_dir):
+    """Unpaid invoices without an attempt for 120 hours, from the transaction stream."""
+    from retry_analytics.streaming.expiry import run_expiry_stream
+
+    _t(spark, tables_dir)
+    return run_expiry_stream(spark, tables_dir, _out(spark, "stream_expiry"))

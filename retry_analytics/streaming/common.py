@@ -1,34 +1,12 @@
-"""Shared pieces of the Structured Streaming jobs.
-
-Stateful jobs here keep their own history and state as Parquet tables in
-the job folder, maintained from ``foreachBatch``:
-
-* each micro-batch's rows are written to ``history/batch_id=<id>/`` with
-  overwrite, so a batch replayed after a restart replaces its own files
-  instead of adding them twice;
-* the state table is partitioned by a hash bucket of the key; a batch
-  recomputes only the buckets it touched, from the whole history of those
-  buckets, and replaces them with a dynamic partition overwrite.
-
-Recomputing from history makes late and repeated rows count exactly as in
-the batch jobs, and a replayed batch converges to the same state.
-"""
+"""Reading stored tables as streams, and running a stream over all that is available."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from retry_analytics.sources.tables import schema_of, table_path
 
-STATE_BUCKETS = 64
-
-
-def bucket_of(key: Column, buckets: int = STATE_BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
 def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read table ``name`` of ``tables_dir`` as a file stream with its declared schema.
 
@@ -51,24 +29,3 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything available now, then stop (progress saved in ``checkpoint``)."""
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
-
-
-def write_history(batch: DataFrame, history: str, batch_id: int) -> None:
-    batch.write.mode("overwrite").partitionBy("bucket").parquet(f"{history}/batch_id={batch_id}")
-
-
-def read_history(spark: SparkSession, history: str, buckets: list[int] | None = None) -> DataFrame:
-    df = spark.read.option("basePath", history).parquet(f"{history}/batch_id=*")
-    if buckets is not None:
-        df = df.where(F.col("bucket").isin(*buckets))
-    return df
-
-
-def touched_buckets(batch: DataFrame) -> list[int]:
-    """Distinct buckets of a micro-batch (at most ``STATE_BUCKETS`` values)."""
-    return sorted(r[0] for r in batch.select("bucket").distinct().collect())
-
-
-def replace_buckets(state: DataFrame, path: str) -> None:
-    """Overwrite only the bucket partitions present in ``state``."""
-    state.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)

@@ -1,11 +1,10 @@
 """Active-invoice state maintained from a stream of payment transactions.
 
 Transactions arrive in any order and batching, late and repeated rows
-included. Each micro-batch appends its invoice-linked rows to the history
-(bucketed by invoice), then the touched buckets are rebuilt with the batch
-operators themselves (enrichment against the static subscriptions, then the
-active-invoice selection at ``as_of``), so the state always equals the
-batch result over everything seen so far.
+included. Spark's state store keeps each invoice's transactions; a micro-batch
+runs the batch operators (enrichment against the static subscriptions, then the
+active-invoice selection) over the invoices it has rows of, so the result always
+equals the batch job over everything seen so far.
 """
 
 from __future__ import annotations
@@ -15,29 +14,20 @@ from pyspark.sql import functions as F
 
 from retry_analytics.operators.active import DEFAULT_AS_OF, known_at, select_active
 from retry_analytics.operators.enrich import enriched_attempts, invoice_link_columns
-from retry_analytics.sources.tables import SCHEMAS
-from retry_analytics.streaming.common import (
-    bucket_of,
-    read_history,
-    replace_buckets,
-    run_until_caught_up,
-    stream_table,
-    touched_buckets,
-    write_history,
-)
+from retry_analytics.streaming.common import stream_table
+from retry_analytics.streaming.keyed import run_keyed
 
 STATE_COLUMNS = [
     "linked_invoice_id", "txn_id", "updated_at", "first_attempt_at", "invoice_attempt_count", "Decline_code_norm",
     "advice_code_group", "card_status", "invoice_attempt_no", "amount",
 ]
-TXN_COLUMNS = [part.split(" ")[0] for part in SCHEMAS["payment_transactions"].split(", ")]
 
 
-def rebuild_state(history: DataFrame, subscriptions: DataFrame, as_of) -> DataFrame:
-    """Active invoices at ``as_of`` over the given history rows, with their bucket."""
-    txns = known_at(history.select(*TXN_COLUMNS), as_of)
-    active = select_active(enriched_attempts(subscriptions, txns), as_of)
-    return active.select(*STATE_COLUMNS).withColumn("bucket", bucket_of(F.col("linked_invoice_id")))
+STATE_SCHEMA = (
+    "linked_invoice_id STRING, txn_id STRING, updated_at TIMESTAMP, first_attempt_at TIMESTAMP, "
+    "invoice_attempt_count BIGINT, Decline_code_norm STRING, advice_code_group STRING, card_status STRING, "
+    "invoice_attempt_no BIGINT, amount DOUBLE"
+)
 
 
 def run_latest_state(
@@ -48,43 +38,11 @@ def run_latest_state(
     as_of=DEFAULT_AS_OF,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    history = f"{out_dir}/history"
-    state = f"{out_dir}/state"
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        invoice = invoice_link_columns(F.col("raw_json"))["linked_invoice_id"]
-        rows = batch.where(invoice.isNotNull()).withColumn("bucket", bucket_of(invoice))
-        write_history(rows, history, batch_id)
-        buckets = touched_buckets(rows)
-        if not buckets:
-            return
-        rebuilt = rebuild_state(read_history(spark, history, buckets), subscriptions, as_of)
-        replace_buckets(rebuilt.unionByName(bucket_markers(spark, buckets, rebuilt)), state)
-
-    src = stream_table(spark, tables_dir, "payment_transactions", files_per_batch)
-    run_until_caught_up(src.writeStream.foreachBatch(update), f"{out_dir}/checkpoint")
-    return read_state(spark, state)
-
-
-def bucket_markers(spark: SparkSession, buckets: list[int], like: DataFrame) -> DataFrame:
-    """One all-null row per touched bucket.
-
-    A bucket whose invoices all left the active set still gets a partition
-    in the rewrite, so the dynamic overwrite replaces its old rows; readers
-    skip the marker rows.
-    """
-    ids = spark.createDataFrame([(b,) for b in buckets], "bucket int")
-    return ids.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in like.schema.fields if f.name != "bucket"], "bucket")
-
+    """Active invoices at ``as_of`` over all transactions streamed so far."""
 
-def read_state(spark: SparkSession, state: str) -> DataFrame:
-    from retry_analytics.sources.sinks import path_exists
+    def active(transactions: DataFrame) -> DataFrame:
+        return select_active(enriched_attempts(subscriptions, known_at(transactions, as_of)), as_of).select(*STATE_COLUMNS)
 
-    schema = (
-        "linked_invoice_id STRING, txn_id STRING, updated_at TIMESTAMP, first_attempt_at TIMESTAMP, "
-        "invoice_attempt_count BIGINT, Decline_code_norm STRING, advice_code_group STRING, card_status STRING, "
-        "invoice_attempt_no BIGINT, amount DOUBLE"
-    )
-    if not path_exists(spark, state):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(state).where(F.col("linked_invoice_id").isNotNull()).select(*STATE_COLUMNS)
+    source = stream_table(spark, tables_dir, "payment_transactions", files_per_batch)
+    invoice = invoice_link_columns(F.col("raw_json"))["linked_invoice_id"]
+    return run_keyed(source, invoice, active, "linked_invoice_id", out_dir, STATE_SCHEMA)

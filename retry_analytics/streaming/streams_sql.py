@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from retry_analytics.functions.lookups import NON_CALL_MARKERS
-from retry_analytics.operators.enrich_sql import _quote, active_sql
+from retry_analytics.operators.enrich_sql import _quote, active_sql, json_text, strip_sql
 
 DUE_RETRIES_STREAM_SQL = """SELECT date_trunc('hour', timezone('UTC', optimal_retry_at_utc)) AS window_start, invoice_id,
   timezone('UTC', optimal_retry_at_utc) AS optimal_retry_at_utc, attempt_number, inference_run_id, status
@@ -20,3 +20,10 @@ ATTEMPTS_STREAM_LATEST_STATE_SQL = active_sql(columns=(
     "linked_invoice_id, txn_id, updated_at, first_attempt_at, invoice_attempt_count, Decline_code_norm, "
     "advice_code_group, card_status, invoice_attempt_no, amount"
 ))
+
+DUNNING_EXPIRY_STREAM_SQL = f"""SELECT * FROM (
+  SELECT {json_text('raw_json', '$.linked_invoices[0].invoice_id')} AS invoice_id, timezone('UTC', max(updated_at)) AS last_attempt_at,
+    timezone('UTC', max(updated_at)) + INTERVAL 120 HOUR AS expired_at, count(DISTINCT id) AS attempts
+  FROM payment_transactions WHERE timezone('UTC', updated_at) <= TIMESTAMP '2026-03-01'
+  GROUP BY 1 HAVING invoice_id IS NOT NULL AND NOT bool_or(lower({strip_sql("coalesce(status, '')")}) = 'success'))
+WHERE last_attempt_at < TIMESTAMP '2026-02-24'"""

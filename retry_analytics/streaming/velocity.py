@@ -3,7 +3,7 @@
 Each counted audit row (a real call) gets ``count_7d``: the counted rows of
 its invoice with ``triggered_at`` in [its time − 7 days, its time]. The
 count is a range window over the invoice's history, recomputed for the
-buckets a micro-batch touches, so late rows update earlier counts.
+invoices a micro-batch has rows of, so late rows update earlier counts.
 """
 
 from __future__ import annotations
@@ -12,15 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retry_analytics.operators.dispatch import VELOCITY_DAYS, real_calls
-from retry_analytics.streaming.common import (
-    bucket_of,
-    read_history,
-    replace_buckets,
-    run_until_caught_up,
-    stream_table,
-    touched_buckets,
-    write_history,
-)
+from retry_analytics.streaming.common import stream_table
+from retry_analytics.streaming.keyed import run_keyed
 
 VELOCITY_SCHEMA = "invoice_id STRING, triggered_at TIMESTAMP, idempotency_key STRING, count_7d BIGINT"
 MICROS_PER_DAY = 86_400_000_000
@@ -38,30 +31,11 @@ def trailing_counts(rows: DataFrame, days: int = VELOCITY_DAYS) -> DataFrame:
         .rangeBetween(-days * MICROS_PER_DAY, Window.currentRow)
     )
     return rows.select(
-        "invoice_id", "triggered_at", "idempotency_key", F.count(F.lit(1)).over(w).cast("long").alias("count_7d"), "bucket"
+        "invoice_id", "triggered_at", "idempotency_key", F.count(F.lit(1)).over(w).cast("long").alias("count_7d")
     )
 
 
 def run_velocity_stream(spark: SparkSession, tables_dir: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    history = f"{out_dir}/history"
-    state = f"{out_dir}/state"
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        rows = counted_rows(batch).withColumn("bucket", bucket_of(F.col("invoice_id")))
-        rows = rows.select("invoice_id", "triggered_at", "idempotency_key", "error_message", "bucket")
-        write_history(rows, history, batch_id)
-        buckets = touched_buckets(rows)
-        if buckets:
-            replace_buckets(trailing_counts(read_history(spark, history, buckets)).where(F.col("invoice_id").isNotNull()), state)
-
-    src = stream_table(spark, tables_dir, "trigger_history", files_per_batch)
-    run_until_caught_up(src.writeStream.foreachBatch(update), f"{out_dir}/checkpoint")
-    return read_state(spark, state)
-
-
-def read_state(spark: SparkSession, state: str) -> DataFrame:
-    from retry_analytics.sources.sinks import path_exists
-
-    if not path_exists(spark, state):
-        return spark.createDataFrame([], VELOCITY_SCHEMA)
-    return spark.read.parquet(state).select("invoice_id", "triggered_at", "idempotency_key", "count_7d")
+    calls = counted_rows(stream_table(spark, tables_dir, "trigger_history", files_per_batch))
+    source = calls.select("invoice_id", "triggered_at", "idempotency_key")
+    return run_keyed(source, F.col("invoice_id"), trailing_counts, "invoice_id", out_dir, VELOCITY_SCHEMA)

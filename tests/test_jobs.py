@@ -30,8 +30,7 @@ def test_velocity_stream_survives_restart(spark, sf001, scratch_dir):
     run_velocity_stream(spark, tables, out)
     _split_into_folder(spark, sf001, "trigger_history", tables, False)
     got = run_velocity_stream(spark, tables, out)
-    rows = counted_rows(read_table(spark, sf001, "trigger_history")).withColumn("bucket", F.lit(0))
-    expected = trailing_counts(rows).drop("bucket")
+    expected = trailing_counts(counted_rows(read_table(spark, sf001, "trigger_history")))
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
@@ -147,3 +146,22 @@ def test_shadow_log_csv_round_trip(spark, sf001):
           for c, t in orig.dtypes]
     )
     assert back.exceptAll(norm).count() == 0 and norm.exceptAll(back).count() == 0
+
+
+def test_a_batch_recounts_only_its_own_keys(spark, scratch_dir):
+    """Two batches that share one of three keys; the second one's work is read back from what it stored."""
+    from retry_analytics.streaming.keyed import run_keyed
+
+    def totals(found):
+        return found.groupBy("k").agg(F.sum("n").alias("total")).where("total > 0")
+
+    def run(rows):
+        spark.createDataFrame(rows, "k string, n int").write.mode("append").parquet(f"{scratch_dir}/in")
+        source = spark.readStream.schema("k string, n int").parquet(f"{scratch_dir}/in")
+        got = run_keyed(source, F.col("k"), totals, "k", f"{scratch_dir}/job", "k string, total bigint")
+        return sorted(map(tuple, got.collect()))
+
+    assert run([("a", 1), ("b", 2), ("b", 2), (None, 9)]) == [("a", 1), ("b", 4)]
+    assert run([("b", -4), ("c", 5)]) == [("a", 1), ("c", 5)]
+    second = spark.read.parquet(f"{scratch_dir}/job/changes").where("batch_id > 0")
+    assert {r["_key"] for r in second.select("_key").collect()} == {"b", "c"}

@@ -14,6 +14,7 @@ CASES = [
     ("due_retries_stream", ep.due_retries_stream, q.DUE_RETRIES_STREAM_SQL),
     ("retry_velocity_stream", ep.retry_velocity_stream, q.RETRY_VELOCITY_STREAM_SQL),
     ("attempts_stream_latest_state", ep.attempts_stream_latest_state, q.ATTEMPTS_STREAM_LATEST_STATE_SQL),
+    ("dunning_expiry_stream", ep.dunning_expiry_stream, q.DUNNING_EXPIRY_STREAM_SQL),
     ("raw_snapshot_cache", ep.raw_snapshot_cache, ENRICHED_ATTEMPTS_SQL),
     ("shadow_log_csv_roundtrip", ep.shadow_log_csv_roundtrip, SHADOW_LOG_CSV_ROUNDTRIP_SQL),
 ]
