@@ -36,51 +36,78 @@ def piece_table(spark: SparkSession, model: str | None = None) -> DataFrame:
     return spark.createDataFrame(rows, "piece string, id int, cost double, spelled boolean")
 
 
-def encode_words(words: DataFrame, pieces: DataFrame, longest: int = 16) -> DataFrame:
+def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
     """The cheapest way to spell each word with pieces: ``word`` and ``ids``.
 
     ``words`` has distinct, non-empty words. Each, with the word mark before
-    it, is exploded into substrings of at most ``longest`` characters, which
-    are joined to the piece table. The pieces found are the edges of the word's
-    lattice. They are grouped by word and folded in order of their ends, with
-    the cheapest path to each place so far. A character that is no piece gets
-    an edge of its bytes. Of paths with one cost, the one whose last piece is
+    it, is exploded into substrings no longer than the longest piece, which are
+    joined to the piece table. The pieces found are the edges of the word's
+    lattice. They are grouped by word and folded in order of their ends, which
+    leaves the last edge of the cheapest path to each place; a second fold
+    follows these edges back from the end. A character that is no piece gets an
+    edge of its bytes. Of paths with one cost, the one whose last piece is
     longest wins.
+
+    Long words are exploded in parts that overlap by a piece, so that no row
+    but the word's own holds all of it.
     """
     normal, spelled = pieces.where("not spelled and cost is not null"), pieces.where("spelled")
-    byte_ids = [r["id"] for r in spelled.orderBy("piece").collect()]
-    marked = words.select("word", F.concat(F.lit(MARK), "word").alias("text"))
-    starts = marked.select("word", "text", F.explode(F.sequence(F.lit(1), F.length("text"))).alias("start"))
-    room = F.least(F.lit(longest), F.length("text") - F.col("start") + 1)
-    spans = starts.select("word", "text", "start", F.explode(F.sequence(F.lit(1), room)).alias("size"))
-    cut = spans.select("word", "start", "size", F.expr("substring(text, start, size)").alias("piece"))
-    hexed = F.hex(F.encode("piece", "UTF-8"))
-    as_bytes = F.transform(
-        F.sequence(F.lit(1), F.length(hexed), F.lit(2)),
-        lambda i: F.get(F.array(*map(F.lit, byte_ids)), F.conv(F.substring(hexed, i, F.lit(2)), 16, 10).cast("int")),
+    byte_ids = F.array(*(F.lit(r["id"]) for r in spelled.orderBy("piece").collect()))
+    longest = normal.agg(F.max(F.length("piece"))).first()[0] or 1
+    numbered = written(words.select("word").withColumn("key", F.monotonically_increasing_id()))
+    marked = numbered.repartition(numbered.rdd.getNumPartitions(), "key").select("key", F.concat(F.lit(MARK), "word").alias("text"))
+    part = 64
+    parts = marked.select("key", "text", F.explode(F.sequence(F.lit(0), F.length("text") - 1, F.lit(part))).alias("at")).select(
+        "key", "at", F.least(F.lit(part), F.length("text") - F.col("at")).alias("places"),
+        F.col("text").substr(F.col("at") + 1, F.lit(part + longest - 1)).alias("text"),
     )
+    starts = parts.select("key", "at", "text", F.explode(F.sequence(F.lit(1), "places")).alias("start"))
+    room = F.least(F.lit(longest), F.length("text") - F.col("start") + 1)
+    spans = starts.select("key", "at", "text", "start", F.explode(F.sequence(F.lit(1), room)).alias("size"))
+    cut = spans.select("key", (F.col("at") + F.col("start") - 1).alias("start"), "size", F.col("text").substr(F.col("start"), F.col("size")).alias("piece"))
+    # An edge of bytes is known by them: the negative of the number they form.
+    spelling = F.hex(F.encode("piece", "UTF-8"))
     edges = cut.join(F.broadcast(normal.select("piece", "id", "cost")), "piece", "left").where("id is not null or size = 1").select(
-        "word",
+        "key",
         F.struct(
             (F.col("start") + F.col("size")).alias("end"), "start",
-            F.coalesce("cost", 25.0 * F.length(hexed) / 2).alias("cost"),
-            F.when(F.col("id").isNull(), as_bytes).otherwise(F.array("id")).alias("ids"),
+            F.coalesce("cost", 25.0 * F.length(spelling) / 2).alias("cost"),
+            F.coalesce(F.col("id").cast("long"), -F.conv(spelling, 16, 10).cast("long") - 1).alias("id"),
         ).alias("edge"),
     )
-    lattice = edges.groupBy("word").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
-    path = "struct<cost:double,ids:array<int>>"
-    start = F.array(F.struct(F.lit(0.0).alias("cost"), F.array().cast("array<int>").alias("ids")).cast(path))
-
-    def step(best: Column, edge: Column) -> Column:
-        """``best`` holds the cheapest path to each place; edges come sorted by their ends."""
-        before = F.get(best, edge["start"] - 1)
-        cost = before["cost"] + edge["cost"]
-        path_here = F.struct(cost.alias("cost"), F.concat(before["ids"], edge["ids"]).alias("ids"))
-        known = F.size(best) >= edge["end"]
-        better = F.when(cost < F.get(best, edge["end"] - 1)["cost"], F.concat(F.slice(best, 1, edge["end"] - 1), F.array(path_here)))
-        return F.when(~known, F.concat(best, F.array(path_here))).otherwise(F.coalesce(better, best))
-
-    return lattice.select("word", F.aggregate("edges", start, step, lambda b: F.get(b, F.size(b) - 1)["ids"]).alias("ids"))
+    lattice = edges.groupBy("key").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+    edge_type = "struct<end:int,start:int,cost:double,id:bigint>"
+    origin = F.struct(F.lit(0).alias("end"), F.lit(0).alias("start"), F.lit(0.0).alias("cost"), F.lit(0).cast("long").alias("id")).cast(edge_type)
+    state = F.struct(F.array().cast(f"array<{edge_type}>").alias("done"), origin.alias("last"))
+
+    def step(state: Column, edge: Column) -> Column:
+        """``done`` holds the best edge into each finished place, ``last`` the one into the place at hand."""
+        done, last = state["done"], state["last"]
+        before = F.when(edge["start"] == last["end"], last["cost"]).otherwise(F.get(done, edge["start"])["cost"])
+        here = F.struct(edge["end"].alias("end"), edge["start"].alias("start"), (before + edge["cost"]).alias("cost"), edge["id"].alias("id"))
+        return (
+            F.when(edge["end"] > last["end"], F.struct(F.concat(done, F.array(last)).alias("done"), here.alias("last")))
+            .when(here["cost"] < last["cost"], F.struct(done.alias("done"), here.alias("last"))).otherwise(state)
+        )
+
+    def back(path: Column, edge: Column) -> Column:
+        taken = F.struct(edge["start"].alias("at"), F.concat(path["ids"], F.array(edge["id"])).alias("ids"))
+        return F.when((edge["end"] == path["at"]) & (edge["end"] > 0), taken).otherwise(path)
+
+    best = F.aggregate("edges", state, step, lambda s: F.reverse(F.concat(s["done"], F.array(s["last"]))))
+    walk = F.struct(F.get("best", F.lit(0))["end"].alias("at"), F.array().cast("array<bigint>").alias("ids"))
+    path = F.aggregate("best", walk, back, lambda p: F.reverse(p["ids"]))
+
+    def spell(number: Column) -> Column:
+        digits = F.hex(-number - 1)
+        even = F.lpad(digits, (F.length(digits) + 1).bitwiseAND(-2), "0")
+        places = F.sequence(F.lit(1), F.length(even), F.lit(2))
+        return F.transform(places, lambda i: F.get(byte_ids, F.conv(even.substr(i, F.lit(2)), 16, 10).cast("int")))
+
+    whole = F.flatten(F.transform("path", lambda i: F.when(i < 0, spell(i)).otherwise(F.array(i.cast("int")))))
+    ids = F.when(F.exists("path", lambda i: i < 0), whole).otherwise(F.col("path").cast("array<int>"))
+    found = lattice.select("key", best.alias("best")).select("key", path.alias("path")).select("key", ids.alias("ids"))
+    return found.join(numbered, "key").select("word", "ids")
 
 
 def _packed(ids: str) -> Column:
@@ -115,7 +142,7 @@ def encode_texts(
 
     words = written(rows.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")))
     spread = 8 * max(1, rows.rdd.getNumPartitions())
-    ids = encode_words(words.select("word").repartition(spread, "word"), pieces).select("word", _packed("ids").alias("ids"))
+    ids = encode_words(words.repartition(spread), pieces).select("word", _packed("ids").alias("ids"))
     spelled = written(ids.join(words, "word"))
     top = spelled.orderBy(F.desc("n"), "word").limit(common).select("word", "ids").toPandas()
     known = {w.encode(): bytes(ids) for w, ids in zip(top["word"], top["ids"])}

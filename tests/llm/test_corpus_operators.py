@@ -99,6 +99,13 @@ def test_line_dedup(spark):
     assert got[4] == (0, 0, None) and got[5] == (1, 0, "")
 
 
+def test_lines_with_other_line_ends_are_told_apart(spark):
+    """Separators that regular expressions do not take for characters, in lines made up for the test."""
+    texts = [end.join(prose(seed, 12)[i : i + 4] for i in range(0, 60, 4)) for end in "\u2028\x85\r" for seed in (71, 72)]
+    rows = line_dedup.remove_repeated_lines(table(spark, [*texts, texts[1]])).collect()
+    assert sorted((r["doc_id"], r["n_removed"]) for r in rows) == [(i, 0) for i in range(6)] + [(6, 1)]
+
+
 def test_line_links_against_brute_force(spark):
     """Lines made up for the test, in chains of small changes: many are nearly alike, and some only through others."""
     rng = np.random.default_rng(3)
@@ -211,6 +218,14 @@ def test_pieces_round_trip_and_equal_a_unigram_model(spark, texts):
         assert sum(cost[i] for i in row["ids"]) == pytest.approx(sum(cost[i] for i in unigram.encode(row["word"])))
 
 
+def test_long_words_and_bytes_are_spelled(spark):
+    """Words of several parts, and characters that are spelled by their bytes."""
+    pieces = piece_lattice.piece_table(spark)
+    texts = ["internationalization" * 40 + " 𓀀x\x01 日本" * 3, "no\u2028break " + "東京" * 200]
+    back = piece_lattice.decode_texts(piece_lattice.encode_texts(table(spark, texts), pieces, common=2), pieces)
+    assert {r["doc_id"]: r["text"] for r in back.collect()} == dict(enumerate(t.strip() for t in texts))
+
+
 def test_preferences_share_one_prompt(spark):
     # Made-up chat turns.
     schema = "pair_id long, turn long, role string, text string"
