@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retry_analytics.functions.columns import uniform
@@ -147,19 +147,21 @@ def profit_threshold(
     """Among the 99th..50th percentiles of validation scores, the most profitable threshold.
 
     profit(t) = success amounts with p ≥ t − cost × rows with p ≥ t; ties go
-    to the highest t. The 50 candidates are a one-row array; each row is
-    paired with them and the sums are partial aggregates per candidate.
+    to the highest t. Rows are summed by the interval of thresholds they lie
+    in, and the at most 50 intervals are then added up from the top.
     """
     v = validation.select(F.col(p).cast("double").alias("_p"), F.col(y).cast("double").alias("_y"), F.col(amount).cast("double").alias("_a"))
-    cands = v.agg(F.percentile("_p", F.array(*[F.lit(q) for q in PROFIT_PERCENTILES])).alias("_t")).select(
-        F.explode(F.array_distinct("_t")).alias("t")
-    )
+    cands = v.agg(F.array_sort(F.array_distinct(F.percentile("_p", F.array(*map(F.lit, PROFIT_PERCENTILES))))).alias("ts"))
 
     def profits(rows):
-        hit = F.col("_p") >= F.col("t")
-        return rows.crossJoin(F.broadcast(cands)).groupBy("t").agg(
-            F.coalesce(F.sum(F.when(hit & (F.col("_y") == 1), F.col("_a"))), F.lit(0.0)).alias("revenue"),
-            (F.lit(float(cost)) * F.count_if(hit)).alias("cost"),
+        reached = F.size(F.filter("ts", lambda t: t <= F.col("_p"))) - 1
+        sums = rows.where("_p is not null").crossJoin(F.broadcast(cands)).groupBy(reached.alias("pos")).agg(
+            F.sum(F.when(F.col("_y") == 1, F.col("_a"))).alias("revenue"), F.count("*").alias("n")
+        )
+        above = Window.orderBy(F.desc("pos")).rowsBetween(Window.unboundedPreceding, 0)
+        return cands.select(F.posexplode("ts").alias("pos", "t")).join(sums, "pos", "left").select(
+            "t", F.coalesce(F.sum("revenue").over(above), F.lit(0.0)).alias("revenue"),
+            (F.lit(float(cost)) * F.coalesce(F.sum("n").over(above), F.lit(0))).alias("cost"),
         ).withColumn("profit", F.col("revenue") - F.col("cost"))
 
     val = profits(v)

@@ -201,3 +201,21 @@ def test_valid_zones_that_the_jvm_does_not_list(spark):
     rows = spark.createDataFrame([(z, dt.datetime(2026, 7, 1, 12)) for z in names], "timezone string, updated_at timestamp")
     got = {(r["timezone"], r["localized_time"].hour) for r in with_local_time(rows).collect()}
     assert got == {("EST", 7), ("MST", 5), ("HST", 2), ("ROC", 20), ("GMT+0", 12), ("GMT-0", 12), ("UTC", 12)}
+
+
+def test_profit_threshold_equals_trying_every_percentile(spark):
+    import numpy as np
+
+    from retry_analytics.operators.model import profit_threshold
+
+    rng = np.random.default_rng(3)
+    rows = [(float(rng.integers(1, 20)) / 20, int(rng.random() < 0.2), [None, 0.2, 0.9][rng.integers(3)]) for _ in range(300)]
+    df = spark.createDataFrame(rows, "prob double, is_success int, amount double")
+
+    def profit(t):
+        return sum(a or 0 for p, y, a in rows if p >= t and y) - 0.1 * sum(p >= t for p, _, _ in rows)
+
+    tried = {float(t) for t in np.quantile([p for p, _, _ in rows], np.arange(50, 100) / 100)}
+    found = profit_threshold(df, df).first()
+    assert found["val_profit"] == pytest.approx(max(map(profit, tried))) == found["holdout_profit"]
+    assert profit(found["threshold"]) == pytest.approx(found["val_profit"])
