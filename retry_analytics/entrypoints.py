@@ -26,7 +26,7 @@ from retry_analytics.operators import backtest as bt
 from retry_analytics.operators import compare as cmp
 from retry_analytics.operators import dispatch as dsp
 from retry_analytics.operators import metrics as mt
-from retry_analytics.operators import drift, timing
+from retry_analytics.operators import drift, intake, payments, replay, timing
 from retry_analytics.operators import model as mdl
 from retry_analytics.operators import splits as spl
 from retry_analytics.operators.active import ACTIVE_COLUMNS, DEFAULT_AS_OF, SHADOW_ACTIVE_COLUMNS, previous_state
@@ -284,11 +284,41 @@ def schedule_status_update(spark, tables_dir):
     return update_schedule(_t(spark, tables_dir), _out(spark, "schedule"))
 
 
+def dispatch_replay(spark, tables_dir):
+    """Which retries the hourly dispatcher would send, played over the whole schedule."""
+    return replay.dispatch_replay(_t(spark, tables_dir).dunning_schedule)
+
+
 def invoice_status_resolve(spark, tables_dir):
     t = _t(spark, tables_dir)
     return dsp.invoice_status_resolve(t.status_responses, t.status_map)
 
 
+# ----------------------------------------------------------------- payments
+
+
+def transaction_intake(spark, tables_dir):
+    """Current version of every transaction, stored as a clean table and a quarantine."""
+    return intake.take_in(_t(spark, tables_dir).payment_transactions, _out(spark, "intake"))
+
+
+def recovery_cohorts(spark, tables_dir):
+    """Share of each week's failed invoices and money that came back within days."""
+    return payments.recovery_cohorts(_t(spark, tables_dir).payment_transactions)
+
+
+def payment_reconciliation(spark, tables_dir):
+    """Retried charges against booked payments, per invoice."""
+    t = _t(spark, tables_dir)
+    return payments.payment_reconciliation(t.trigger_history, t.payment_transactions)
+
+
+def rollout_effect(spark, tables_dir):
+    """Payments after sent retries against those after retries held back."""
+    t = _t(spark, tables_dir)
+    return payments.rollout_effect(t.dunning_schedule, t.trigger_history, t.payment_transactions)
+
+
 # ----------------------------------------------------------------- shadow versus actual
 
 

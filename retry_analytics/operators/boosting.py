@@ -32,6 +32,8 @@ UNIT = 1 << 20
 AUC_STEPS = 1 << 14
 #: Margins in the stored blocks are brought up to date after this many rounds.
 RENEW = 10
+#: Sums of up to this many partitions are added up without a shuffle between.
+DIRECT_SUMS = 32
 PENALTY = 1.0
 
 
@@ -343,7 +345,7 @@ def _histograms(
                     sums[m, cells:, 2] += np.bincount(step + AUC_STEPS * block.y[check].astype(np.int64), minlength=curve)
         yield sums
 
-    sums = blocks.mapPartitions(add).treeReduce(np.add)
+    sums = blocks.mapPartitions(add).treeReduce(np.add, depth=1 if blocks.getNumPartitions() <= DIRECT_SUMS else 2)
     sums[:, :, :2] /= UNIT
     return (
         {m: sums[m, :cells].reshape(nodes, width, BINS, 3) for m in trees},

@@ -8,9 +8,15 @@ from retry_analytics import entrypoints as ep
 from retry_analytics.operators import compare_sql as c
 from retry_analytics.operators import dispatch_sql as d
 from retry_analytics.operators import metrics_sql as m
+from retry_analytics.operators import payments_sql as p
 from tests.oracle import assert_same, duck
 
 CASES = [
+    ("recovery_cohorts", ep.recovery_cohorts, p.RECOVERY_COHORTS_SQL),
+    ("payment_reconciliation", ep.payment_reconciliation, p.PAYMENT_RECONCILIATION_SQL),
+    ("rollout_effect", ep.rollout_effect, p.ROLLOUT_EFFECT_SQL),
+    ("dispatch_replay", ep.dispatch_replay, p.DISPATCH_REPLAY_SQL),
+    ("transaction_intake", ep.transaction_intake, p.TRANSACTION_INTAKE_SQL),
     ("schedule_status_update", ep.schedule_status_update, d.SCHEDULE_STATUS_UPDATE_SQL),
     ("retry_timing_effect", ep.retry_timing_effect, c.RETRY_TIMING_EFFECT_SQL),
     ("due_retries", ep.due_retries, d.DUE_RETRIES_SQL),
