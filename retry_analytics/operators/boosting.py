@@ -30,8 +30,10 @@ BINS = 64
 UNIT = 1 << 20
 #: Validation scores are ranked at this many equal steps of the log-odds from -12 to 12.
 AUC_STEPS = 1 << 14
-#: Margins in the stored blocks are brought up to date after this many rounds.
+#: The blocks are saved in the checkpoint folder after this many rounds, so a lost executor costs no more than these.
 RENEW = 10
+#: Stored blocks are put together until a task has this many rows: a job of many small tasks costs more than it saves.
+TASK_ROWS = 50_000
 #: Sums of up to this many partitions are added up without a shuffle between.
 DIRECT_SUMS = 32
 PENALTY = 1.0
@@ -162,12 +164,11 @@ class Block(NamedTuple):
     role: np.ndarray
     margins: np.ndarray
 
-    def with_trees(self, recent: dict[int, list[Tree]]) -> Block:
-        """Add the latest trees of each model to its log-odds."""
+    def with_trees(self, trees: dict[int, Tree]) -> Block:
+        """Add a new tree of each model to its log-odds."""
         margins = self.margins.copy()
-        for m, trees in recent.items():
-            for tree in trees:
-                margins[:, m] += tree.predict(self.bins)
+        for m, tree in trees.items():
+            margins[:, m] += tree.predict(self.bins)
         return self._replace(margins=margins)
 
 
@@ -234,7 +235,7 @@ def fit_boosted_trees(
     shape = feature_bins(rows, numbers, categories)
     width, models = len(shape.features), len(parts)
     yes = F.col(label).cast("double")
-    rates = rows.agg(*[F.avg(F.when(train, yes)).alias(str(i)) for i, (train, _) in enumerate(parts)]).first()
+    *rates, known = rows.agg(*[F.avg(F.when(train, yes)).alias(str(i)) for i, (train, _) in enumerate(parts)], F.count(yes).alias("known")).first()
     fitted = []
     for i in range(models):
         rate = min(max(rates[i] or 0.0, 1e-6), 1 - 1e-6)
@@ -256,20 +257,19 @@ def fit_boosted_trees(
 
     roles = [F.when(train, 1).when(check, 2).otherwise(0).alias(f"role{i}") for i, (train, check) in enumerate(parts)]
     inputs = rows.where(yes.isNotNull()).select(yes.alias("y"), *roles, *[c.alias(f"x{i}") for i, c in enumerate(shape.inputs())])
-    blocks = stored_table(inputs.mapInArrow(pack, "rows binary")).rdd.map(block).persist(StorageLevel.MEMORY_AND_DISK)
+    stored = stored_table(inputs.mapInArrow(pack, "rows binary")).coalesce(-(-known // TASK_ROWS) or 1)
+    blocks = stored.rdd.map(block).persist(StorageLevel.MEMORY_AND_DISK)
 
     best, best_round = [0.0] * models, [0] * models
-    growing, renewed = list(range(models)), 0
+    growing, before = list(range(models)), blocks
     for done in range(rounds + 1):
-        recent = {m: fitted[m].trees[renewed:] for m in growing}
-        if done - renewed == RENEW:
-            blocks = _renewed(blocks, recent)
-            recent, renewed = {m: [] for m in growing}, done
         trees = {m: _empty_tree(depth) for m in growing}
         sums = {m: np.zeros((2 ** (depth + 1) - 1, 3)) for m in growing}
         for level in range(depth):
-            histogram, curves = _histograms(blocks, trees, recent, level, width, models)
+            histogram, curves = _histograms(blocks, trees, level, width, models)
             if level == 0:
+                if before is not blocks:
+                    before.unpersist()
                 for m in list(growing):
                     if (auc := _auc(curves[m])) > best[m]:
                         best[m], best_round[m] = auc, done
@@ -287,6 +287,7 @@ def fit_boosted_trees(
             fitted[m].trees.append(tree)
         if not growing:
             break
+        before, blocks = blocks, _with_trees(blocks, trees, save=done % RENEW == RENEW - 1)
     blocks.unpersist()
     for m in range(models):
         fitted[m].trees = fitted[m].trees[: best_round[m] if best[m] else patience]
@@ -312,17 +313,16 @@ def _grow(tree: Tree, sums: np.ndarray, histogram: np.ndarray, level: int, n_num
         sums[2 * i + 2] = sums[i] - sums[2 * i + 1]
 
 
-def _renewed(blocks: RDD, recent: dict[int, list[Tree]]) -> RDD:
-    """The blocks with the latest trees added to their margins, saved in the shared checkpoint folder."""
-    new = blocks.map(lambda block: block.with_trees(recent)).persist(StorageLevel.MEMORY_AND_DISK)
-    new.checkpoint()
-    new.count()
-    blocks.unpersist()
+def _with_trees(blocks: RDD, trees: dict[int, Tree], save: bool) -> RDD:
+    """The blocks with new trees added to their log-odds, computed by the next job that reads them."""
+    new = blocks.map(lambda block: block.with_trees(trees)).persist(StorageLevel.MEMORY_AND_DISK)
+    if save:
+        new.checkpoint()
     return new
 
 
 def _histograms(
-    blocks: RDD, trees: dict[int, Tree], recent: dict[int, list[Tree]], level: int, width: int, models: int
+    blocks: RDD, trees: dict[int, Tree], level: int, width: int, models: int
 ) -> tuple[dict[int, np.ndarray], dict[int, np.ndarray]]:
     """Per model: sums of gradients by node, feature and bin, and at the root how validation rows are scored."""
     nodes = 2**level
@@ -331,17 +331,16 @@ def _histograms(
     def add(own: Iterable[Block]) -> Iterator[np.ndarray]:
         sums = np.zeros((models, cells + curve, 3))
         for block in own:
-            margins = block.with_trees(recent).margins
             for m, tree in trees.items():
                 train = block.role[:, m] == 1
-                bins, y, p = block.bins[train], block.y[train], 1 / (1 + np.exp(-margins[train, m]))
+                bins, y, p = block.bins[train], block.y[train], 1 / (1 + np.exp(-block.margins[train, m]))
                 node = tree.nodes(bins, level) - (nodes - 1)
                 at = ((node[:, None] * width + np.arange(width)) * BINS + bins).ravel()
                 for i, part in enumerate((np.rint((p - y) * UNIT), np.rint(p * (1 - p) * UNIT), np.ones(len(p)))):
                     sums[m, :cells, i] += np.bincount(at, np.repeat(part, width), cells)
                 if curve:
                     check = block.role[:, m] == 2
-                    step = np.clip((margins[check, m] + 12) * (AUC_STEPS / 24), 0, AUC_STEPS - 1).astype(np.int64)
+                    step = np.clip((block.margins[check, m] + 12) * (AUC_STEPS / 24), 0, AUC_STEPS - 1).astype(np.int64)
                     sums[m, cells:, 2] += np.bincount(step + AUC_STEPS * block.y[check].astype(np.int64), minlength=curve)
         yield sums
 
