@@ -433,7 +433,7 @@ def comparison_report(spark, tables_dir):
     from retry_analytics.plans.report import comparison_report as report
 
     t = _t(spark, tables_dir)
-    return report(t.shadow_log, pa.attempts(t))
+    return report(t.shadow_log, pa.attempts(t), _out(spark, "report"))
 
 
 # ----------------------------------------------------------------- splits and training

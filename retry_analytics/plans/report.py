@@ -1,12 +1,15 @@
 """The shadow-versus-actual report and cross-validation.
 
-The report's per-invoice comparison is checkpointed once to the shared
-folder, then every section is an aggregate over it, stacked into rows of
-(section, metric, value, lo, hi) so the whole report is one table.
+The per-invoice comparison is stored once as a table of its own; every section
+is an aggregate over it, stacked into rows of (section, metric, value, lo, hi)
+so the whole report is one table. The summary repeats the headline figures.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +20,11 @@ from retry_analytics.operators.model import fit_classifiers, group_folds
 from retry_analytics.operators.scoring import CalibratedModel
 
 REPORT_SCHEMA = "section string, metric string, value double, lo double, hi double"
+#: Figures of other sections that open the report, by section and metric.
+SUMMARY = {
+    "coverage": ["n_invoices", "n_recovered"], "calibration": ["brier", "ece", "mce"], "ranking": ["auc", "ap"], "lift": ["rate", "lift"],
+    "dual_path": ["latest_mean_ttr_hours"], "missed_value": ["threshold", "missed"], "expected_value": ["total_ev_lift"],
+}
 
 
 def _long(df: DataFrame, section: str, metrics: list[str], prefix: str = "") -> DataFrame:
@@ -30,11 +38,15 @@ def _long(df: DataFrame, section: str, metrics: list[str], prefix: str = "") ->
     )
 
 
-def comparison_report(shadow_log: DataFrame, attempts: DataFrame, n_resamples: int = 500, seed: int = 42) -> DataFrame:
-    """Coverage, calibration, ranking, deciles, lift, timing, missed value, EV and intervals."""
-    from retry_analytics.plans.training import materialize
+def comparison_report(shadow_log: DataFrame, attempts: DataFrame, location: str, n_resamples: int = 500, seed: int = 42) -> DataFrame:
+    """Summary, coverage, calibration, ranking, deciles, lift, timing, decline codes, missed value, EV and intervals.
 
-    comparison = materialize(cmp.shadow_comparison(shadow_log, attempts))
+    Writes the comparison of every invoice to ``location/invoices`` and the
+    sections behind the summary to ``location/sections``.
+    """
+    spark = shadow_log.sparkSession
+    cmp.shadow_comparison(shadow_log, attempts).write.parquet(f"{location}/invoices")
+    comparison = spark.read.parquet(f"{location}/invoices")
     parts = [
         _long(cmp.shadow_coverage(shadow_log, comparison).select(
             "n_log_rows", "n_invoices", "n_runs", "n_scored", "n_recovered", "n_valid_ttr",
@@ -75,7 +87,11 @@ def comparison_report(shadow_log: DataFrame, attempts: DataFrame, n_resamples: i
     out = parts[0]
     for p in parts[1:] + [deciles, timing, codes, dual, boot]:
         out = out.unionByName(p)
-    return out
+    out.write.parquet(f"{location}/sections")
+    sections = spark.read.schema(REPORT_SCHEMA).parquet(f"{location}/sections")
+    headline = reduce(or_, [(F.col("section") == name) & F.col("metric").isin(metrics) for name, metrics in SUMMARY.items()])
+    summary = sections.where(headline).withColumns({"metric": F.concat_ws(".", "section", "metric"), "section": F.lit("summary")})
+    return summary.unionByName(sections)
 
 
 def group_kfold(rows: DataFrame, n_folds: int = 5, seed: int = 42, max_rounds: int = 1000) -> DataFrame:
