@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retry_analytics.llm.frames import stored
+from retry_analytics.llm.frames import stored, written
 from retry_analytics.llm.word_ids import sentence_pieces, vocabulary_path
 from retry_analytics.llm.word_spans import covered, span_hashes, word_hashes
 
@@ -42,6 +42,23 @@ def text_measures(text: str | None, pieces) -> tuple:
     return *counts, chars / len(ids), float(spelled), entropy
 
 
+def _bands(sound: DataFrame, peers: list[str]) -> DataFrame:
+    """Number, medians and median deviations of each group of ``peers``.
+
+    Equal values are counted before they meet, so a group that holds most texts
+    is no larger than the values it has at four decimals.
+    """
+    cells = F.explode(F.array(*(F.struct(F.lit(c).alias("measure"), F.round(c, 4).alias("value")) for c in FIT)))
+    values = written(sound.select(*peers, cells.alias("c")).groupBy(*peers, "c.measure", "c.value").agg(F.count("*").alias("n")))
+    middle = values.groupBy(*peers, "measure").agg(F.percentile("value", F.lit(0.5), F.col("n")).alias("mid"))
+    gap = F.round(F.abs(F.col("value") - F.col("mid")), 4)
+    spread = values.join(middle, [*peers, "measure"]).groupBy(*peers, "measure").agg(
+        F.sum("n").alias("peers"), F.first("mid").alias("mid"), F.percentile(gap, F.lit(0.5), F.col("n")).alias("dev")
+    )
+    each = [F.max(F.when(F.col("measure") == c, F.col(kind))).alias(f"{kind}_{c}") for c in FIT for kind in ("mid", "dev")]
+    return spread.groupBy(peers).agg(F.max("peers").alias("peers"), *each)
+
+
 def quality_rules(
     docs: DataFrame,
     min_words: int = 50,
@@ -89,17 +106,11 @@ def quality_rules(
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_pct * F.col("n_words"))
     size = F.floor(F.log2(F.greatest("n_words", F.lit(1)))).alias("size")
     measured = stored(texts.mapInPandas(measure, schema).select("*", size, failed.alias("base_failed")))
-    sound, peers = measured.where("not base_failed"), ["lang", "size"]
-    middle = sound.groupBy(peers).agg(*(F.percentile(F.round(c, 4), F.lit(0.5)).alias(f"mid_{c}") for c in FIT))
-    bands = sound.join(middle, peers).groupBy(peers).agg(
-        F.count("*").alias("peers"),
-        *(F.first(f"mid_{c}").alias(f"mid_{c}") for c in FIT),
-        *(F.percentile(F.round(F.abs(F.col(c) - F.col(f"mid_{c}")), 4), F.lit(0.5)).alias(f"dev_{c}") for c in FIT),
-    )
+    bands = written(_bands(measured.where("not base_failed"), ["lang", "size"]))
     fits = F.lit(True)
     for c in FIT:
         fits &= F.abs(F.col(c) - F.col(f"mid_{c}")) <= width * F.greatest(F.col(f"dev_{c}"), F.lit(LEAST_DEVIATION))
     judged = F.when(F.col("peers") >= min_peers, fits)
-    return measured.join(bands, peers, "left").select(
+    return measured.join(bands, ["lang", "size"], "left").select(
         "doc_id", *COUNTS, "base_failed", *FIT, (~F.col("base_failed") & F.coalesce(judged, F.lit(True))).alias("kept")
     )

@@ -165,6 +165,13 @@ def test_packing_is_gapless_and_dense(spark, texts):
     assert (ends - rows["length"] == rows["offset"]).all() and ends.max() <= 4096
     assert rows["sequence_id"].nunique() <= -(-rows["length"].sum() // 4096) + 1
     assert set(rows["doc_id"]) == set(range(len(texts)))
+    words, cut = word_ids.word_bpe(word_ids.vocabulary_path("word_bpe_49k.json")), {}
+    for doc, text in enumerate(texts):
+        ids = words.of(text) + b"\1\0\0\0"
+        for piece, at in enumerate(range(0, len(ids), 4 * 4096)):
+            part = ids[at : at + 4 * 4096]
+            cut[doc, piece] = (at // 4, len(part) // 4, zlib.crc32(part))
+    assert {(r.doc_id, r.piece): (r.start, r.length, r.ids_crc32) for r in rows.itertuples()} == cut
 
 
 def test_quality_counts(spark):
@@ -174,6 +181,23 @@ def test_quality_counts(spark):
     assert [rows[i]["kept"] for i in range(4)] == [False, False, True, False] and rows[1]["n_words"] == 0
 
 
+def test_quality_bands_equal_plain_medians(spark):
+    """One group of peers with a few misfits, and one too small to judge by."""
+    texts = [prose(s, 70) for s in range(50)] + ["\u16a0\u16b1 " * 5 + prose(s, 60) for s in range(3)] + ["qzx" * 9 + f"{i} " for i in range(1)]
+    texts += [" ".join(f"{x:x}" for x in np.random.default_rng(s).integers(1 << 30, size=70)) for s in range(3)] + [prose(60, 300)]
+    rows = tokenizer_quality.quality_rules(table(spark, texts), width=4).collect()
+    sound = [r for r in rows if not r["base_failed"]]
+    peers = [r for r in sound if r["n_words"] < 128]
+    assert len(peers) == len(texts) - 2
+    wanted = {r["doc_id"]: True for r in sound}
+    for c in tokenizer_quality.FIT:
+        values = np.array([r[c] for r in peers])
+        gap = np.abs(values - np.median(values))
+        for r, far in zip(peers, gap > 4 * max(np.median(gap), tokenizer_quality.LEAST_DEVIATION)):
+            wanted[r["doc_id"]] &= not far
+    assert {r["doc_id"]: r["kept"] for r in sound} == wanted and 0 < sum(wanted.values()) < len(sound)
+
+
 def test_toxicity_on_held_out_rows(spark):
     # Insults in made-up prose, invented for this test.
     texts = [prose(s, 60) + (" you idiot, pathetic moron" if s % 3 == 0 else "") for s in range(600)] + [None, ""]
