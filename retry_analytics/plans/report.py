@@ -18,6 +18,7 @@ from retry_analytics.operators import compare as cmp
 from retry_analytics.operators import metrics as mt
 from retry_analytics.operators.model import fit_classifiers, group_folds
 from retry_analytics.operators.scoring import CalibratedModel
+from retry_analytics.session import stored_table
 
 REPORT_SCHEMA = "section string, metric string, value double, lo double, hi double"
 #: Figures of other sections that open the report, by section and metric.
@@ -99,7 +100,8 @@ def group_kfold(rows: DataFrame, n_folds: int = 5, seed: int = 42, max_rounds: i
 
     The five models are fitted side by side. Each stops early on a tenth of the
     invoices of the other folds, so the fold it scores has no say in it; fold −1
-    holds the means of the fold metrics and the totals.
+    holds the means of the fold metrics and the totals. Every row is scored
+    once, and its score stored for the metrics.
     """
     folded = group_folds(rows, n_folds, seed)
     stops = uniform(seed + 1, "linked_invoice_id") < 0.1
@@ -108,15 +110,14 @@ def group_kfold(rows: DataFrame, n_folds: int = 5, seed: int = 42, max_rounds: i
     parts = []
     for k, trees in enumerate(models):
         scored = CalibratedModel(trees, None, 1.0, f"fold_{k}").raw_scores(folded.where(F.col("fold") == k), "prob")
+        scored = stored_table(scored.select("linked_invoice_id", "is_success", "prob"))
         auc = mt.roc_auc(scored, "prob", "is_success").select("auc")
         ap = mt.average_precision(scored, "prob", "is_success").select("ap")
         size = scored.agg(
             F.count(F.lit(1)).cast("long").alias("n_rows"), F.count_distinct("linked_invoice_id").cast("long").alias("n_invoices")
         )
         parts.append(size.crossJoin(auc).crossJoin(ap).select(F.lit(k).cast("int").alias("fold"), "n_rows", "n_invoices", "auc", "ap"))
-    per_fold = parts[0]
-    for p in parts[1:]:
-        per_fold = per_fold.unionByName(p)
+    per_fold = stored_table(reduce(DataFrame.unionByName, parts))
     summary = per_fold.agg(
         F.lit(-1).cast("int").alias("fold"),
         F.sum("n_rows").cast("long").alias("n_rows"),

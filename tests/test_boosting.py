@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pickle
 from itertools import combinations
 from math import factorial
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from retry_analytics.operators import boosting
@@ -56,6 +58,20 @@ def test_partitions_and_company_do_not_change_a_model(rows, model):
     assert (both[0].trees[0].value != model.trees[0].value).any()
 
 
+def test_only_splits_reach_the_driver(rows, monkeypatch):
+    sizes, collect = [], RDD.collect
+
+    def measured(rdd):
+        found = collect(rdd)
+        sizes.append(len(pickle.dumps(found)))
+        return found
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    monkeypatch.setattr(boosting, "TASK_ROWS", 500)
+    fit(rows.repartition(6), rounds=4)
+    assert len(sizes) == 13 and max(sizes) < 20_000
+
+
 @pytest.mark.parametrize(("curve", "patience", "kept"), [
     ([0.5, 0.7, 0.6, 0.65, 0.8, 0.7, 0.7, 0.7, 0.9], 3, 4),  # a later round wins after a pause, the last one comes too late
     ([0.5, 0.7, 0.6, 0.65, 0.8], 2, 1),
