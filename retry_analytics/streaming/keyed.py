@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import StringType, StructField, StructType
 
 from retry_analytics.sources.sinks import path_exists
 from retry_analytics.streaming.common import run_until_caught_up
@@ -15,28 +13,6 @@ from retry_analytics.streaming.common import run_until_caught_up
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-class KeyHistory(StatefulProcessor):
-    """Keeps every row of a key and hands out all of them whenever the key gets new ones."""
-
-    def __init__(self, schema: StructType):
-        self.schema = schema
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.rows = handle.getListState("rows", self.schema)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        names = self.schema.names
-        named = Row("_key", *names)
-        new = [tuple(row[name] for name in names) for row in rows]
-        known = [tuple(row) for row in self.rows.get()]
-        self.rows.appendList(new)
-        for row in known + new:
-            yield named(*key, *row)
-
-    def close(self) -> None:
-        pass
-
-
 def run_keyed(
     source: DataFrame, key: Column, result: Callable[[DataFrame], DataFrame], key_col: str, out_dir: str, schema: str
 ) -> DataFrame:
@@ -50,12 +26,11 @@ def run_keyed(
     after a stop finds the state as it was and writes the same files again.
     """
     spark, changes = source.sparkSession, f"{out_dir}/changes"
-    output = StructType([StructField("_key", StringType()), *source.schema.fields])
 
     def update(batch: DataFrame, batch_id: int) -> None:
         kept = batch.persist()
-        found = result(kept.drop("_key")).select(F.col(key_col).cast("string").alias("_key"), F.struct("*").alias("row"))
-        marks = kept.select("_key").distinct().withColumn("row", F.lit(None).cast(found.schema["row"].dataType))
+        found = result(kept.select(F.inline("rows"))).select(F.col(key_col).cast("string").alias("_key"), F.struct("*").alias("row"))
+        marks = kept.select("_key").withColumn("row", F.lit(None).cast(found.schema["row"].dataType))
         found.unionByName(marks).write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
         kept.unpersist()
 
@@ -63,10 +38,10 @@ def run_keyed(
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     try:
         histories = (
-            source.withColumn("_key", key).where("_key is not null").groupBy("_key")
-            .transformWithState(KeyHistory(source.schema), output, "Append", "None")
+            source.select(key.cast("string").alias("_key"), F.struct("*").alias("row")).where("_key is not null")
+            .groupBy("_key").agg(F.collect_list("row").alias("rows"))
         )
-        run_until_caught_up(histories.writeStream.foreachBatch(update), f"{out_dir}/checkpoint")
+        run_until_caught_up(histories.writeStream.outputMode("update").foreachBatch(update), f"{out_dir}/checkpoint")
     finally:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", provider)
     return read_latest(spark, changes, schema)

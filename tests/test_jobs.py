@@ -165,3 +165,19 @@ def test_a_batch_recounts_only_its_own_keys(spark, scratch_dir):
     assert run([("b", -4), ("c", 5)]) == [("a", 1), ("c", 5)]
     second = spark.read.parquet(f"{scratch_dir}/job/changes").where("batch_id > 0")
     assert {r["_key"] for r in second.select("_key").collect()} == {"b", "c"}
+
+
+def test_stream_state_holds_one_row_for_each_key(spark, scratch_dir):
+    """However many rows a key has, its history is read and written at once."""
+    from retry_analytics.streaming.keyed import run_keyed
+
+    def sizes(found):
+        return found.groupBy("k").agg(F.count("*").alias("n"))
+
+    for rows in ([("a", 1)] * 5 + [("b", None)], [("a", 2), ("c", 3)]):
+        spark.createDataFrame(rows, "k string, n int").write.mode("append").parquet(f"{scratch_dir}/in")
+        source = spark.readStream.schema("k string, n int").parquet(f"{scratch_dir}/in")
+        got = run_keyed(source, F.col("k"), sizes, "k", f"{scratch_dir}/job", "k string, n bigint")
+    assert sorted(map(tuple, got.collect())) == [("a", 6), ("b", 1), ("c", 1)]
+    state = spark.read.format("statestore").load(f"{scratch_dir}/job/checkpoint")
+    assert sorted(r[0] for r in state.select("key._key").collect()) == ["a", "b", "c"]
