@@ -125,6 +125,11 @@ def test_due_retries_prunes_schedule_partitions(spark, sf001, scratch_dir):
     assert df.count() == ep.due_retries(spark, sf001).count()
 
 
+def test_quantile_time_split_builds_its_rows_once(spark, sf0001):
+    """The result only reads what the quantile was taken from."""
+    assert "Exchange" not in _plan(ep.quantile_time_split(spark, sf0001))
+
+
 def test_stratified_split_quotas(spark, sf001):
     df = ep.stratified_split(spark, sf001)
     stats = {r["is_success"]: (r["n"], r["t"]) for r in df.groupBy("is_success").agg(
