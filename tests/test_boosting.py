@@ -97,6 +97,27 @@ def test_curve_area_equals_pairs():
     assert boosting._auc(counts) == pytest.approx(np.mean(pairs))
 
 
+def test_shortest_curve_keeps_the_area():
+    rng = np.random.default_rng(1)
+    curves = [rng.integers(0, high, (2, steps)) for high in (1, 2, 5, 3000) for steps in (1, 2, 7, 500) for _ in range(20)]
+    for counts in [*curves, np.array([[4, 0], [0, 3]]), np.array([[0, 4], [3, 0]])]:
+        short = boosting._shortest_curve(counts)
+        assert short.shape[1] <= 5 and short.min() >= 0 and (short.sum(1) == counts.sum(1)).all()
+        assert boosting._auc(short) == boosting._auc(counts)
+
+
+def test_features_counted_together_come_apart_again():
+    rng = np.random.default_rng(2)
+    sizes = [64, 2, 31, 1, 5, 64, 7]
+    bins = np.stack([rng.integers(0, size, 400) for size in sizes], 1).astype(np.uint8)
+    joints = boosting._joint_features(sizes)
+    assert len(joints) < len(sizes) and sorted(f for joint in joints for f in joint.features) == list(range(len(sizes)))
+    for joint in joints:
+        sums = np.bincount(joint.cells(bins), minlength=np.prod(joint.sizes))
+        for feature, size, own in joint.apart(sums):
+            assert (own == np.bincount(bins[:, feature], minlength=size)).all()
+
+
 def test_attributions_equal_all_subsets(model):
     def expected(tree, node, row, known):
         if node >= len(tree.gain):
