@@ -135,6 +135,16 @@ def test_alike_lines_in_a_large_band_are_linked(spark):
     assert found <= pairs and len(found) >= 50  # the only band can fall on the word in which a pair differs
 
 
+def test_unlike_lines_are_ruled_out_before_their_texts_are_compared(spark, monkeypatch):
+    """As above: of some 7,000 pairs in the band, hardly more than the 60 alike ones are compared in full."""
+    compared, in_full = [], line_dedup._alike
+    monkeypatch.setattr(line_dedup, "_alike", lambda pairs, *rest: compared.append(pairs.count()) or in_full(pairs, *rest))
+    shared = prose(200, 24)
+    lines = [f"{shared} {prose(300 + i, 20)}{end}" for i in range(60) for end in ("", " end")]
+    found = line_dedup.similar_lines(spark.createDataFrame(list(enumerate(lines)), "id long, line string"), bands=1, band_rows=1)
+    assert 50 <= found.count() <= sum(compared) <= 200
+
+
 def test_word_ids_equal_whole_text_ids(texts):
     from tokenizers import Tokenizer
 
